@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # 'YYYY-MM-DD HH:MM:SS' with an optional 1-6 digit fraction; or 'T' for the space with
 # an optional trailing 'Z'. Anything else (spaces around, other layouts) is rejected.
 EVENT_TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)"
-    r"|T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)Z?)$"
+    r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)"
+    r"|T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)Z?)\z"
 )
 
 
@@ -27,7 +27,8 @@ def parse_event_time(text: Column) -> Column:
     ts = F.try_make_timestamp(
         grp(1).cast("int"), grp(2).cast("int"), grp(3).cast("int"),
         hh.cast("int"), mm.cast("int"), ss.cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(text.rlike(p), ts)
+    # make_timestamp rolls second 60 into the next minute; a clock never shows it
+    return F.when(text.rlike(p) & (ss.cast("decimal(8,6)") < 60), ts)
 
 
 def trunc_seconds(ts: Column, seconds: int) -> Column:

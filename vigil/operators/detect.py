@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.regex import NON_WS, PY, PY_I, PY_IS, WORD, WS, whole_words
+from vigil.functions.tautology import has_tautology
 from vigil.functions.text import html_unescape, percent_decode, sanitize
 
 # SQL keywords that mark an injection attempt in a URL (whole words, any case).
@@ -23,7 +24,8 @@ _S = WS  # Python \s
 
 SQLI_RULES = {
     "hex": PY + r"0x[a-fA-F0-9]",
-    # text before an '=' repeats right after it (e.g. 1=1, id=d)
+    # text before an '=' repeats right after it (e.g. 1=1, id=d); evaluated by
+    # vigil.functions.tautology rather than by this backtracking pattern
     "taut": PY + r"(.+)=(?=\1)",
     "kw": PY_I + whole_words(SQLI_KEYWORDS),
 }
@@ -74,14 +76,14 @@ def _flags(rules: dict[str, str], text: Column) -> dict[str, Column]:
 def sqli_flags(url: Column, decoded: Column | None = None) -> dict[str, Column]:
     """SQL injection flags ``hex, taut, kw, kw_enc`` for a URL column.
 
-    ``taut`` backtracks over the whole line, so it only runs when the URL has an ``=``.
+    ``taut`` uses the pruned, backtracking-free check of :mod:`vigil.functions.tautology`.
     ``kw_enc`` needs the percent-decoded URL; pass it if already computed.
     """
     decoded = percent_decode(url) if decoded is None else decoded
     kw = SQLI_RULES["kw"]
     return {
         "hex": F.coalesce(url.rlike(SQLI_RULES["hex"]), F.lit(False)),
-        "taut": F.coalesce(url.contains("=") & url.rlike(SQLI_RULES["taut"]), F.lit(False)),
+        "taut": has_tautology(url),
         "kw": F.coalesce(url.rlike(kw), F.lit(False)),
         "kw_enc": F.coalesce(url.rlike(SQLI_ENCODED_GATE) & decoded.rlike(kw), F.lit(False)),
     }

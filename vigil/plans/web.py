@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.dates import parse_event_time, trunc_seconds
 from vigil.functions.text import html_unescape, percent_decode, sanitize
-from vigil.operators import bursts, detect, labels
+from vigil.operators import bursts, detect, evidence, labels
 from vigil.operators.addresses import with_ip_profile
 from vigil.session import work_dir
 from vigil.sources.logs import load_request_log, read_table
@@ -265,3 +265,31 @@ def log_ip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ip_profile(client_threat_counts(spark, data_dir), "actual_ip").select(
         "actual_ip", "requests", "threat_requests", "valid", "ip_class", "is_private",
         "ip_number")
+
+
+# ---------------------------------------------------------------------------------------
+# SQL injection evidence in the file name and raw request
+# ---------------------------------------------------------------------------------------
+
+def sqli_evidence_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of SQL injection evidence in each request's file name and raw request."""
+    return evidence.evidence_items(request_log_load(spark, data_dir))
+
+
+def sqli_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request carries any SQL injection evidence."""
+    df = request_log_load(spark, data_dir).select("ident", *evidence.EVIDENCE_FIELDS)
+    return evidence.verdict(df).select("ident", "sql_injection")
+
+
+def sqli_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests matched by each SQL injection rule, with its attack type."""
+    return evidence.rule_counts(sqli_evidence_items(spark, data_dir))
+
+
+def sqli_evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with SQL injection evidence: client, URL and the attack types found."""
+    df = request_log_load(spark, data_dir).select(
+        "ident", "actual_ip", "request_url", *evidence.EVIDENCE_FIELDS)
+    return (evidence.flag_sources(df).where(F.col("sqli_flag_source").isNotNull())
+            .select("ident", "actual_ip", "request_url", "sqli_flag_source"))
