@@ -14,3 +14,19 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's Python functions (UDF bodies, file parsers) by value.
+
+    Executors then run the pandas UDFs and ``mapInPandas`` steps without the package being
+    installed on them.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
