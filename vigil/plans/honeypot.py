@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import rankings
+from vigil.operators import rankings, sketches
 from vigil.sources.logs import drop_file_trailer, map_null_tokens, read_table
 
 CONNECTION_COLUMNS = ["log_file", "line_no", "ts", "source_ip", "source_port",
@@ -49,3 +49,15 @@ def rank_connections(df: DataFrame, k: int = 10) -> DataFrame:
 def honeypot_top_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 source addresses, destination ports (named and plain) and protocols."""
     return rank_connections(connection_log_trim(spark, data_dir))
+
+
+def approx_distinct_sources_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct source addresses per destination port."""
+    return sketches.distinct_per_group(connection_log_trim(spark, data_dir), "destination_port",
+                                       "source_ip", "distinct_sources")
+
+
+def approx_top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest source addresses estimated with a frequent-items sketch."""
+    top = sketches.heavy_hitters(connection_log_trim(spark, data_dir), "source_ip", 10)
+    return top.select("rank", F.col("value").alias("ip"), "est")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from vigil.functions.dates import parse_event_time, trunc_seconds
 from vigil.functions.text import html_unescape, percent_decode, sanitize
-from vigil.operators import bursts, detect, evidence, labels
+from vigil.operators import bursts, detect, evidence, labels, sketches
 from vigil.operators.addresses import with_ip_profile
+from vigil.plans import honeypot
 from vigil.session import work_dir
 from vigil.sources.logs import load_request_log, read_table
 from vigil.sources.sinks import write_report_csv
@@ -157,17 +158,14 @@ def ddos_offender_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 # labels and reports
 # ---------------------------------------------------------------------------------------
 
-def detect_threats(df: DataFrame, *, extended: bool = False,
-                   window_seconds: int = bursts.DEFAULT_WINDOW_SECONDS,
-                   threshold: int = bursts.DEFAULT_THRESHOLD) -> DataFrame:
-    """All detector flags, the flood flag and the labels beside each request.
+def request_flags(df: DataFrame, *, extended: bool = False) -> DataFrame:
+    """All per-request detector flags beside each request (no flood rule).
 
-    ``df`` is the loaded log with a URL. Detectors read the sanitized URL; with
-    ``extended`` the traversal and exploit rules also run on the unsanitized URL.
+    Detectors read the sanitized URL; with ``extended`` the traversal and exploit rules
+    also run on the unsanitized URL. Every flag is a projection: no shuffle, and the
+    function works on streaming DataFrames too.
     """
-    flagged = bursts.flag_offenders(
-        df, offender_ips(df, window_seconds=window_seconds, threshold=threshold), "actual_ip")
-    flagged = flagged.withColumn("_url_clean", sanitize(F.col("request_url")))
+    flagged = df.withColumn("_url_clean", sanitize(F.col("request_url")))
     flagged = flagged.withColumn("_dec", percent_decode(F.col("_url_clean")))
     flagged = flagged.withColumn("_unesc", html_unescape(F.col("_dec")))
     cols = {}
@@ -176,15 +174,28 @@ def detect_threats(df: DataFrame, *, extended: bool = False,
     cols.update(detect.forced_browsing_flags(F.col("_dec")))
     flagged = flagged.withColumns(cols)
     flagged = detect.with_csrf(flagged, "request_raw", clean=True)
-    rules = labels.LABEL_RULES
     if extended:
         flagged = flagged.withColumn("_raw_dec", percent_decode(F.col("request_url")))
         extra = {}
         extra.update(detect.traversal_flags(F.col("_raw_dec")))
         extra.update(detect.exploit_flags(F.col("_raw_dec")))
         flagged = flagged.withColumns(extra)
-        rules = labels.EXTENDED_LABEL_RULES
-    return labels.with_labels(flagged, rules).drop("_url_clean", "_dec", "_unesc", "_raw_dec")
+    return flagged.drop("_url_clean", "_dec", "_unesc", "_raw_dec")
+
+
+def detect_threats(df: DataFrame, *, extended: bool = False,
+                   window_seconds: int = bursts.DEFAULT_WINDOW_SECONDS,
+                   threshold: int = bursts.DEFAULT_THRESHOLD) -> DataFrame:
+    """All detector flags, the flood flag and the labels beside each request.
+
+    ``df`` is the loaded log with a URL. The flood branch reads only client and time,
+    reduces them to the (small) set of flooding clients and joins that back.
+    """
+    flagged = bursts.flag_offenders(
+        df, offender_ips(df, window_seconds=window_seconds, threshold=threshold), "actual_ip")
+    flagged = request_flags(flagged, extended=extended)
+    rules = labels.EXTENDED_LABEL_RULES if extended else labels.LABEL_RULES
+    return labels.with_labels(flagged, rules)
 
 
 def labelled_requests(spark: SparkSession, data_dir: str, *, extended: bool = False) -> DataFrame:
@@ -293,3 +304,37 @@ def sqli_evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "ident", "actual_ip", "request_url", *evidence.EVIDENCE_FIELDS)
     return (evidence.flag_sources(df).where(F.col("sqli_flag_source").isNotNull())
             .select("ident", "actual_ip", "request_url", "sqli_flag_source"))
+
+
+def approx_request_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of trailing-minute request rates."""
+    return sketches.quantiles(request_rate_window(spark, data_dir), "req_per_window",
+                              [0.5, 0.9, 0.99])
+
+
+# ---------------------------------------------------------------------------------------
+# honeypot attackers seen in the web log
+# ---------------------------------------------------------------------------------------
+
+def attacker_cross_profile(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top honeypot attackers with their web request and threat counts and address profile.
+
+    The web log is first narrowed to the ranked addresses (a semi join against at most
+    ``k`` rows); flood detection needs only each address's own requests, so labelling the
+    narrowed log gives the same labels as labelling the whole log.
+    """
+    actors = (honeypot.rank_connections(honeypot.connection_log_trim(spark, data_dir), k)
+              .where(F.col("ranking") == "actors")
+              .select("rank", F.col("key").alias("ip"), F.col("n").alias("connections")))
+    web_rows = requests_with_url(spark, data_dir)
+    narrowed = web_rows.join(F.broadcast(actors.select(F.col("ip").alias("actual_ip"))),
+                             "actual_ip", "left_semi")
+    counts = (detect_threats(narrowed).groupBy("actual_ip")
+              .agg(F.count(F.lit(1)).alias("web_requests"),
+                   F.sum("threats_detected").cast("long").alias("threat_requests")))
+    joined = actors.join(counts, actors["ip"] == counts["actual_ip"], "left")
+    return with_ip_profile(joined, "ip").select(
+        "rank", "ip", "connections",
+        F.coalesce("web_requests", F.lit(0)).cast("long").alias("web_requests"),
+        F.coalesce("threat_requests", F.lit(0)).cast("long").alias("threat_requests"),
+        "ip_class", "is_private")
