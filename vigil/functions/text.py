@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from vigil.functions.regex import NON_WS, WS
 
@@ -49,7 +50,7 @@ def percent_decode(c: Column) -> Column:
     return F.when(c.contains("%"), F.url_decode(escaped)).otherwise(c)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _html_unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 

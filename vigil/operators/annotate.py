@@ -38,7 +38,8 @@ DATE_MENTION = (
     rf"|(?:19|20)[0-9]{{2}}){BOUNDARY}"
 )
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def partition_articles(articles: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def partition_articles(articles: DataFrame) -> DataFrame:
 
 def token_array(text: Column) -> Column:
     """The tokens of a text, in order (empty for null)."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN), 0), _empty())
 
 
 def explode_tokens(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -93,7 +94,8 @@ def clean_text(articles: DataFrame, tokens: DataFrame, stop_list: DataFrame) ->
 # ---------------------------------------------------------------------------------------
 
 def _clamp(c: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
+    """Clamp into [lo, hi]; a missing score stays missing (``greatest`` would skip it)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
 def score_tokens(tokens: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
@@ -224,15 +226,17 @@ def roles(articles: DataFrame, ents: DataFrame) -> DataFrame:
     grouped = tagged.groupBy("doc_id").agg(*aggs)
     grouped = grouped.select("doc_id", *[F.col(r)["text"].alias(r) for r in ROLE_LABELS])
     return (articles.select("doc_id").join(grouped, "doc_id", "left").select(
-        "doc_id", *[F.coalesce(F.col(r), _EMPTY).alias(r) for r in ROLE_LABELS],
-        _EMPTY.alias("why"), _EMPTY.alias("how")))
+        "doc_id", *[F.coalesce(F.col(r), _empty()).alias(r) for r in ROLE_LABELS],
+        _empty().alias("why"), _empty().alias("how")))
 
 
 # ---------------------------------------------------------------------------------------
 # timeline and context
 # ---------------------------------------------------------------------------------------
 
-_MONTH_NUMBER = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
+def _month_number(name: Column) -> Column:
+    table = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
+    return F.try_element_at(table, name)
 
 
 def parse_date_text(text: Column) -> Column:
@@ -250,7 +254,7 @@ def parse_date_text(text: Column) -> Column:
         def grp(i):
             return F.regexp_extract(text, pattern, i)
         month = F.lit(1) if m is None else F.coalesce(
-            F.try_element_at(_MONTH_NUMBER, grp(m)), grp(m).try_cast("int"))
+            _month_number(grp(m)), grp(m).try_cast("int"))
         day = F.lit(1) if d is None else grp(d).try_cast("int")
         value = F.try_make_timestamp(grp(y).try_cast("int"), month, day, F.lit(0), F.lit(0),
                                      F.lit(0), F.lit("UTC")).cast("date")

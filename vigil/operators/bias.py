@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.annotate import stop_words
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 _SIGNALS = "array<struct<signal:string,subject:string>>"
 
 
@@ -63,7 +64,7 @@ def entity_framing(articles: DataFrame, sent: DataFrame, ents: DataFrame,
                .join(role_table, "doc_id", "left")
                .join(actors, "doc_id", "left"))
     low_title = F.lower(F.col("title"))
-    entries = F.concat(*[F.coalesce(F.col(r), _EMPTY) for r in FRAMING_ROLE_ORDER])
+    entries = F.concat(*[F.coalesce(F.col(r), _empty()) for r in FRAMING_ROLE_ORDER])
     in_title = F.filter(entries, lambda t: F.coalesce(low_title.contains(t), F.lit(False)))
     signals = F.concat(
         F.when(F.coalesce(F.col("_actors"), F.lit(0)) >= 2,

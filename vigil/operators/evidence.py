@@ -63,11 +63,12 @@ REPORT_LABELS = {
     "encoded_keyword": "Encoded SQL Keywords",
 }
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _all(text: Column, pattern: str) -> Column:
-    return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), _empty())
 
 
 def field_evidence(value: Column) -> Column:
@@ -77,7 +78,7 @@ def field_evidence(value: Column) -> Column:
     return F.struct(
         encoded.alias("encoded"),
         _all(text, HEX_LITERAL).alias("hex"),
-        F.coalesce(tautology_operands(text), _EMPTY).alias("tautology"),
+        F.coalesce(tautology_operands(text), _empty()).alias("tautology"),
         _all(text, KEYWORD).alias("keyword"),
         F.flatten(F.transform(encoded, lambda e: _all(e, KEYWORD))).alias("encoded_keyword"),
     )
