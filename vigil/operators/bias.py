@@ -137,13 +137,13 @@ def corpus_top_entities(ents: DataFrame, k: int = 15) -> DataFrame:
 def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Equal-width bins over the observed range: ``(bin, lower, upper, documents)``.
 
-    The range comes from a scalar subquery (evaluated once, inlined as constants), each
+    The range comes from one scalar subquery (evaluated once, inlined as constants), each
     value's bin is a projection, and the counts are a partial-then-final aggregation over
     at most ``bins`` keys. Empty bins come from a generated ``1..bins`` range.
     """
     x = F.col(col)
-    stats = values.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo0, hi0 = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = values.agg(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
+    lo0, hi0 = stats["lo"], stats["hi"]
     same = lo0 == hi0
     lo = F.when(same, lo0 - 0.5).otherwise(lo0)
     hi = F.when(same, hi0 + 0.5).otherwise(hi0)
@@ -167,10 +167,9 @@ def gaussian_density(values: DataFrame, col: str, points: int = 200) -> DataFram
     row), and partial sums per grid point are combined across tasks.
     """
     x = F.col(col)
-    stats = values.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"),
-                       F.min(x).alias("lo"), F.max(x).alias("hi"))
-    n, sd = stats.select("n").scalar(), stats.select("sd").scalar()
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = values.agg(F.struct(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"),
+                                F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
+    n, sd, lo, hi = stats["n"], stats["sd"], stats["lo"], stats["hi"]
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     j = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
     grid = lo + F.col("j") * (hi - lo) / (points - 1)

@@ -133,38 +133,46 @@ def request_tokens(raw: Column) -> Column:
                       F.array().cast("array<string>"))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (lambda arguments are materialized)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def header_map(tokens: Column) -> Column:
     """Header map from request tokens: from the 3rd to the second-last token, a token
     holding ':' names a header (trailing colons cut, lower-cased) whose value is the next
     token. A later duplicate name replaces an earlier one.
+
+    The candidate headers are sorted by (name, position), so the last occurrence of a
+    name is the entry whose successor has another name: O(h log h) for h headers. The
+    token array is bound once, so lambdas never re-evaluate the expression behind it.
     """
+    return _let(tokens, _header_map_of)
+
+
+def _header_map_of(tokens: Column) -> Column:
     n = F.size(tokens)
-    idx = F.sequence(F.lit(2), n - 2)  # 0-based candidates
-    pairs = F.transform(
-        F.when(n >= 4, idx).otherwise(F.array().cast("array<int>")),
+    idx = F.when(n >= 4, F.sequence(F.lit(2), n - 2)).otherwise(F.array().cast("array<int>"))
+    headers = F.array_sort(F.transform(
+        F.filter(idx, lambda i: F.get(tokens, i).contains(":")),
         lambda i: F.struct(
             F.lower(F.regexp_replace(F.get(tokens, i), r":+$", "")).alias("name"),
-            F.get(tokens, i + 1).alias("value"),
-            F.get(tokens, i).contains(":").alias("is_header"),
-        ),
-    )
-    headers = F.filter(pairs, lambda p: p["is_header"])
-    last_wins = F.filter(
-        headers,
-        lambda p, i: ~F.exists(F.slice(headers, i + 2, 1 << 30),
-                               lambda q: q["name"] == p["name"]),
-    )
-    return F.map_from_entries(F.transform(last_wins, lambda p: F.struct(p["name"], p["value"])))
-
-
-def parse_request_line(raw: Column) -> dict[str, Column]:
-    """``method``, ``url`` and ``headers`` of a raw request line."""
-    tokens = request_tokens(raw)
-    return {
-        "method": F.get(tokens, 0),
-        "url": F.get(tokens, 1),
-        "headers": header_map(tokens),
-    }
+            i.alias("pos"),
+            F.get(tokens, i + 1).alias("value"))))
+
+    def last_wins(hs: Column) -> Column:
+        kept = F.filter(hs, lambda h, i: F.coalesce(F.get(hs, i + 1)["name"] != h["name"],
+                                                    F.lit(True)))
+        return F.map_from_entries(F.transform(kept, lambda h: F.struct(h["name"], h["value"])))
+
+    return _let(headers, last_wins)
+
+
+def parse_request_line(raw: Column) -> Column:
+    """Struct of ``method``, ``url`` and ``headers`` of a raw request line."""
+    return _let(request_tokens(raw), lambda t: F.struct(
+        F.get(t, 0).alias("method"), F.get(t, 1).alias("url"),
+        _header_map_of(t).alias("headers")))
 
 
 def csrf_flags(method: Column, headers: Column, n_tokens: Column) -> dict[str, Column]:

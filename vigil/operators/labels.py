@@ -52,8 +52,21 @@ def with_labels(df: DataFrame, label_rules: dict[str, list[str]] | None = None,
               .drop("_labels"))
 
 
+def keep_labelled(df: DataFrame) -> DataFrame:
+    """Only the requests with a label.
+
+    Written as an explode of a zero-or-one-element array rather than a ``where``: a plain
+    filter on the label is pushed below the detector projections, which copies every
+    detector expression into the filter and evaluates each twice per row. A generator's
+    output cannot be pushed down, so the detectors run once.
+    """
+    keep = F.when(F.col("threats_detected") == 1, F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
+
+
 def explode_labels(df: DataFrame) -> DataFrame:
     """One row per (request, distinct label) for labelled requests."""
-    return (df.where(F.col("threats_detected") == 1)
-              .withColumn("label", F.explode(F.array_distinct(
-                  F.split(F.col("threats_detected_label"), r" \| ")))))
+    labels = F.when(F.col("threats_detected") == 1, F.array_distinct(
+        F.split(F.col("threats_detected_label"), r" \| "))).otherwise(F.array().cast("array<string>"))
+    return df.withColumn("label", F.explode(labels))

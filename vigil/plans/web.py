@@ -77,9 +77,8 @@ def request_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Method, URL and header map of each sanitized raw request line."""
     df = requests_with_url(spark, data_dir)
-    parts = detect.parse_request_line(sanitize(F.col("request_raw")))
-    return df.select("ident", parts["method"].alias("method"), parts["url"].alias("url"),
-                     parts["headers"].alias("headers"))
+    parsed = detect.parse_request_line(sanitize(F.col("request_raw")))
+    return df.select("ident", parsed.alias("p")).select("ident", "p.method", "p.url", "p.headers")
 
 
 # ---------------------------------------------------------------------------------------
@@ -216,8 +215,7 @@ def request_threat_labels_extended(spark: SparkSession, data_dir: str) -> DataFr
 
 def threat_report_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled request with its log columns, all detector flags and its label."""
-    return (labelled_requests(spark, data_dir).where(F.col("threats_detected") == 1)
-            .select(*DETAILED_COLUMNS))
+    return labels.keep_labelled(labelled_requests(spark, data_dir)).select(*DETAILED_COLUMNS)
 
 
 def run_web_threat_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -227,7 +225,7 @@ def run_web_threat_report(spark: SparkSession, data_dir: str, out_dir: str) -> D
     CSV reports and the count read the same materialized rows instead of re-running the
     detectors. Returns the summary (``ident``, ``threats_detected_label``).
     """
-    labelled = (labelled_requests(spark, data_dir).where(F.col("threats_detected") == 1)
+    labelled = (labels.keep_labelled(labelled_requests(spark, data_dir))
                 .select(*DETAILED_COLUMNS)).checkpoint(eager=True)
     write_report_csv(labelled, f"{out_dir}/detailed")
     summary = labelled.select("ident", "threats_detected_label")
