@@ -137,24 +137,25 @@ def corpus_top_entities(ents: DataFrame, k: int = 15) -> DataFrame:
 def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Equal-width bins over the observed range: ``(bin, lower, upper, documents)``.
 
-    The range comes from one scalar subquery (evaluated once, inlined as constants), each
-    value's bin is a projection, and the counts are a partial-then-final aggregation over
-    at most ``bins`` keys. Empty bins come from a generated ``1..bins`` range.
+    The range is one small aggregate (two numbers reach the driver, no rows); each
+    value's bin is then a projection, and the counts are a partial-then-final aggregation
+    over at most ``bins`` keys. Empty bins come from a generated ``1..bins`` range.
     """
     x = F.col(col)
-    stats = values.agg(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
-    lo0, hi0 = stats["lo"], stats["hi"]
-    same = lo0 == hi0
-    lo = F.when(same, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(same, hi0 + 0.5).otherwise(hi0)
-    b = F.least(F.floor((x - lo) * bins / (hi - lo)) + 1, F.lit(bins)).cast("int")
+    lo, hi = values.agg(F.min(x), F.max(x)).first()
+    spark = values.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, documents long")
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    b = F.least(F.floor((x - F.lit(lo)) * bins / F.lit(hi - lo)) + 1, F.lit(bins)).cast("int")
     counts = (values.where(x.isNotNull()).groupBy(b.alias("bin"))
                     .agg(F.count(F.lit(1)).alias("documents")))
-    spark = values.sparkSession
-    edges = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-                  .where(lo0.isNotNull())
-                  .withColumns({"lower": lo + (F.col("bin") - 1) * (hi - lo) / bins,
-                                "upper": lo + F.col("bin") * (hi - lo) / bins}))
+    edges = spark.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lower"),
+        (F.lit(lo) + F.col("id") * F.lit(width)).alias("upper"))
     return (edges.join(counts, "bin", "left")
                  .select("bin", "lower", "upper",
                          F.coalesce("documents", F.lit(0)).cast("long").alias("documents")))
@@ -163,22 +164,23 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
 def gaussian_density(values: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid, bandwidth ``sd * n^(-1/5)``.
 
-    Every value adds its kernel to each of the ``points`` grid points (a fixed fan-out per
-    row), and partial sums per grid point are combined across tasks.
+    The moments are one small aggregate; then every value adds its kernel to each of the
+    ``points`` grid points (a fixed fan-out per row), and partial sums per grid point are
+    combined across tasks.
     """
     x = F.col(col)
-    stats = values.agg(F.struct(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"),
-                                F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
-    n, sd, lo, hi = stats["n"], stats["sd"], stats["lo"], stats["hi"]
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    n, sd, lo, hi = values.agg(F.count(x), F.stddev_samp(x), F.min(x), F.max(x)).first()
+    if n < 2 or sd is None or sd == 0 or (isinstance(sd, float) and math.isnan(sd)):
+        return values.sparkSession.createDataFrame([], "j int, x double, density double")
+    h = sd * n ** -0.2
+    step = (hi - lo) / (points - 1)
     j = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
-    grid = lo + F.col("j") * (hi - lo) / (points - 1)
-    kernel = F.exp(-F.pow((grid - x) / h, 2) / 2) / math.sqrt(2 * math.pi)
-    valid = (n >= 2) & sd.isNotNull() & (sd > 0)
-    return (values.where(x.isNotNull() & valid).select(x, j)
+    grid = F.lit(lo) + F.col("j") * F.lit(step)
+    kernel = F.exp(-F.pow((grid - x) / F.lit(h), 2) / 2) / math.sqrt(2 * math.pi)
+    return (values.where(x.isNotNull()).select(x, j)
                   .groupBy(F.col("j").cast("int").alias("j"))
-                  .agg((F.sum(kernel) / (n * h)).alias("density"))
-                  .select("j", (lo + F.col("j") * (hi - lo) / (points - 1)).alias("x"), "density"))
+                  .agg((F.sum(kernel) / F.lit(n * h)).alias("density"))
+                  .select("j", (F.lit(lo) + F.col("j") * F.lit(step)).alias("x"), "density"))
 
 
 def correlation_matrix(df: DataFrame, names: list[str]) -> DataFrame:

@@ -196,14 +196,21 @@ def corpus_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.corpus_top_entities(_entities(spark, data_dir))
 
 
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-article scores, checkpointed: the corpus statistics read them several times
+    (range or moments first, then the values), and the checkpoint is one small row per
+    article instead of a second pass over the annotation."""
+    return _sentiment(spark, data_dir).checkpoint(eager=True)
+
+
 def polarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body polarity in twenty equal-width bins over its observed range."""
-    return bias.histogram(_sentiment(spark, data_dir), "polarity")
+    return bias.histogram(_scores(spark, data_dir), "polarity")
 
 
 def polarity_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of body polarity on a 200-point grid."""
-    return bias.gaussian_density(_sentiment(spark, data_dir), "polarity")
+    return bias.gaussian_density(_scores(spark, data_dir), "polarity")
 
 
 def sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
