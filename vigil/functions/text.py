@@ -91,3 +91,9 @@ def title_case(c: Column) -> Column:
         ).otherwise(r),
     )
     return F.when(c.isNotNull(), F.array_join(cap, ""))
+
+
+def null_if_token_sql(column: str) -> str:
+    """SQL text of :func:`null_if_token` for one column (for reference queries)."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f'CASE WHEN "{column}" IN ({tokens}) THEN NULL ELSE "{column}" END AS "{column}"'

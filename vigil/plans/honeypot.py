@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import rankings, sketches
+from vigil.functions.text import null_if_token_sql
 from vigil.sources.logs import drop_file_trailer, map_null_tokens, read_table
 
 CONNECTION_COLUMNS = ["log_file", "line_no", "ts", "source_ip", "source_port",
@@ -61,3 +62,35 @@ def approx_top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest source addresses estimated with a frequent-items sketch."""
     top = sketches.heavy_hitters(connection_log_trim(spark, data_dir), "source_ip", 10)
     return top.select("rank", F.col("value").alias("ip"), "est")
+
+
+# Reference SQL (standard SQL over the table ``honeypot_log``): the trimmed capture log,
+# and the four rankings computed from it.
+_LOADED_CONNECTIONS = ", ".join(
+    ["log_file", "line_no"] + [null_if_token_sql(c) for c in CONNECTION_COLUMNS[2:]])
+TRIMMED_CONNECTIONS_SQL = f"""
+WITH loaded AS (SELECT {_LOADED_CONNECTIONS} FROM honeypot_log),
+last_line AS (SELECT log_file, max(line_no) AS line_no FROM honeypot_log GROUP BY log_file)
+SELECT l.* FROM loaded l
+WHERE NOT EXISTS (SELECT 1 FROM last_line t WHERE t.log_file = l.log_file AND t.line_no = l.line_no)
+"""
+_PORT_NAME_CASE = "CASE key " + " ".join(
+    f"WHEN '{port}' THEN '{name}'" for port, name in rankings.PORT_NAMES.items()) + " END"
+CONNECTION_RANKINGS_SQL = f"""
+WITH t AS ({TRIMMED_CONNECTIONS_SQL}),
+counts AS (
+  SELECT 'actors' AS ranking, source_ip AS key, count(*) AS n FROM t WHERE source_ip IS NOT NULL GROUP BY source_ip
+  UNION ALL
+  SELECT 'protocols', protocol, count(*) FROM t WHERE protocol IS NOT NULL GROUP BY protocol
+  UNION ALL
+  SELECT 'ports', destination_port, count(*) FROM t WHERE destination_port IS NOT NULL GROUP BY destination_port),
+ranked AS (
+  SELECT ranking, key, n, CAST(row_number() OVER (PARTITION BY ranking ORDER BY n DESC, key) AS INTEGER) AS rank
+  FROM counts)
+SELECT ranking, rank, key, key AS label, n FROM ranked WHERE rank <= 10 AND ranking <> 'ports'
+UNION ALL
+SELECT 'ports_attacked', rank, key, key, n FROM ranked WHERE rank <= 10 AND ranking = 'ports'
+UNION ALL
+SELECT 'ports_named', rank, key, key || ' (' || coalesce({_PORT_NAME_CASE}, 'Unknown') || ')', n
+FROM ranked WHERE rank <= 10 AND ranking = 'ports'
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.dates import parse_event_time, trunc_seconds
-from vigil.functions.text import html_unescape, percent_decode, sanitize
+from vigil.functions.text import html_unescape, null_if_token_sql, percent_decode, sanitize
 from vigil.operators import bursts, detect, evidence, labels, sketches
 from vigil.operators.addresses import with_ip_profile
 from vigil.plans import honeypot
@@ -336,3 +336,37 @@ def attacker_cross_profile(spark: SparkSession, data_dir: str, k: int = 10) -> D
         F.coalesce("web_requests", F.lit(0)).cast("long").alias("web_requests"),
         F.coalesce("threat_requests", F.lit(0)).cast("long").alias("threat_requests"),
         "ip_class", "is_private")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (standard SQL with regex and window functions over ``web_requests``)
+# ---------------------------------------------------------------------------------------
+
+LOADED_REQUESTS_SQL = "SELECT " + ", ".join(null_if_token_sql(c) for c in LOG_COLUMNS) + " FROM web_requests"
+_TIME_PATTERN_SQL = (r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)"
+                     r"|T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)Z?)")
+
+
+def _time_group_sql(i: int) -> str:
+    return f"regexp_extract(timestamp, '^{_TIME_PATTERN_SQL}$', {i})"
+
+
+_EVENT_TIME_SQL = f"""CASE WHEN regexp_full_match(timestamp, '{_TIME_PATTERN_SQL}') THEN try(make_timestamp(
+    CAST({_time_group_sql(1)} AS BIGINT), CAST({_time_group_sql(2)} AS BIGINT), CAST({_time_group_sql(3)} AS BIGINT),
+    CAST(coalesce(nullif({_time_group_sql(4)}, ''), {_time_group_sql(7)}) AS BIGINT),
+    CAST(coalesce(nullif({_time_group_sql(5)}, ''), {_time_group_sql(8)}) AS BIGINT),
+    CAST(coalesce(nullif({_time_group_sql(6)}, ''), {_time_group_sql(9)}) AS DOUBLE))) END"""
+EVENT_TIMES_SQL = f"SELECT ident, timestamp, {_EVENT_TIME_SQL} AS event_time FROM ({LOADED_REQUESTS_SQL}) AS r"
+TRAILING_RATES_SQL = f"""
+WITH timed AS (
+  SELECT ident, actual_ip, {_EVENT_TIME_SQL} AS event_time
+  FROM ({LOADED_REQUESTS_SQL}) AS r WHERE request_url IS NOT NULL)
+SELECT ident, actual_ip, event_time,
+  count(*) OVER (PARTITION BY actual_ip ORDER BY event_time
+                 RANGE BETWEEN INTERVAL 59999999 MICROSECONDS PRECEDING AND CURRENT ROW) AS req_per_window
+FROM timed WHERE actual_ip IS NOT NULL AND event_time IS NOT NULL
+"""
+OFFENDERS_SQL = f"""
+SELECT actual_ip, max(req_per_window) AS peak_per_window
+FROM ({TRAILING_RATES_SQL}) AS rates GROUP BY actual_ip HAVING max(req_per_window) >= 50
+"""
