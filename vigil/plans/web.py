@@ -50,8 +50,13 @@ def request_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_with_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded requests that have a URL (the input of every detector)."""
-    return request_log_load(spark, data_dir).where(F.col("request_url").isNotNull())
+    """Loaded requests that have a URL (the input of every detector).
+
+    A null raw URL stays null after null-token mapping, so that test is applied to the
+    raw column first, where the Parquet scan can use it.
+    """
+    raw = read_table(spark, data_dir, "web_requests").where(F.col("request_url").isNotNull())
+    return load_request_log(raw).where(F.col("request_url").isNotNull())
 
 
 def request_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
