@@ -25,7 +25,6 @@ ROLE_LABELS = {
     "when": ["DATE", "TIME"],
     "what": ["EVENT", "PRODUCT", "LAW"],
 }
-ROLES = ["who", "where", "when", "what", "why", "how"]
 
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august",
           "september", "october", "november", "december"]

@@ -28,12 +28,11 @@ def read_tsv_log(spark: SparkSession, path: str, *, multiline: bool = False) ->
     """Read UTF-8 tab-separated log files with a header line, every column as text.
 
     Doubled quotes inside quoted fields are unescaped. ``multiline`` allows quoted line
-    breaks but stops Spark from splitting files, so it is off by default. The file of
-    each row is kept in ``log_file`` so per-file steps (trailer removal) can follow.
+    breaks but stops Spark from splitting files, so it is off by default. Null-like text
+    (including empty fields) becomes null; every other value is kept as text.
     """
     df = (spark.read.option("sep", "\t").option("header", True).option("escape", '"')
-          .option("inferSchema", False).option("multiLine", multiline)
-          .option("nullValue", None).csv(path))
+          .option("inferSchema", False).option("multiLine", multiline).csv(path))
     return map_null_tokens(df)
 
 
@@ -55,19 +54,6 @@ def drop_file_trailer(df: DataFrame, file_col: str = "log_file",
     return df.join(last, [file_col, line_col], "left_anti")
 
 
-def with_line_numbers(df: DataFrame, file_col: str = "log_file",
-                      line_col: str = "line_no") -> DataFrame:
-    """Attach the file of each row and a per-file line order to a freshly read log.
-
-    Used for logs read from text files that carry no line number. The order is the read
-    position (file block start, then position in the split), which is monotone within a
-    file, so the largest value is the last line.
-    """
-    return (df.withColumn(file_col, F.col("_metadata.file_path"))
-              .withColumn(line_col, F.col("_metadata.file_block_start") * F.lit(1 << 20)
-                          + F.monotonically_increasing_id() % F.lit(1 << 20)))
-
-
 # Apache access-log line, in Python terms: IP, ' - - [', date, '] "', method, ' ', path,
 # ' ', protocol, '" ', three-digit status, ' ', size. Searched anywhere in the line.
 ACCESS_LOG_PATTERN = (
