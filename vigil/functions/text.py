@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import html
+import re
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
@@ -55,15 +57,22 @@ def _html_unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 
 
+# Text that HTML5 decoding can change: a numeric reference, a name followed by ';', or
+# one of the legacy names that are decoded even without ';' (taken from the standard
+# library's HTML5 entity table, longest first).
+_LEGACY_NAMES = sorted((k for k in html5 if not k.endswith(";")), key=len, reverse=True)
+ENTITY_START = "&(?:#|[A-Za-z0-9]+;|" + "|".join(map(re.escape, _LEGACY_NAMES)) + ")"
+
+
 def html_unescape(c: Column) -> Column:
     """Decode HTML5 character references (named, decimal and hex).
 
     Spark has no built-in for the HTML5 entity table, so this is an Arrow-batched pandas
-    UDF. Only values that contain ``&`` are shipped to Python; the rest pass as null and
-    are restored on the JVM side.
+    UDF. Only values with something decoding could change (see ``ENTITY_START``) are
+    shipped to Python; a query string full of ``&name=value`` pairs stays on the JVM.
     """
-    has_amp = c.contains("&")
-    return F.when(has_amp, _html_unescape(F.when(has_amp, c))).otherwise(c)
+    may_change = c.contains("&") & c.rlike(ENTITY_START)
+    return F.when(may_change, _html_unescape(F.when(may_change, c))).otherwise(c)
 
 
 def py_strip(c: Column) -> Column:
