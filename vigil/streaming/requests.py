@@ -149,9 +149,14 @@ def _offender_fn(window_seconds: int, threshold: int):
             state.update((True, b""))
             yield pd.DataFrame({"actual_ip": [key[0]]})
             return
+        # rows older than the watermark can no longer arrive, so only the last window of
+        # times before it can still combine with new rows
         watermark_us = state.getCurrentWatermarkMs() * 1000
         keep = times[times > watermark_us - w_us]
-        state.update((False, keep.tobytes()))
+        if len(keep):
+            state.update((False, keep.tobytes()))
+        else:
+            state.remove()
 
     return fn
 
