@@ -53,9 +53,17 @@ def whole_words(words: list[str]) -> str:
     """Alternation of literal words, each bounded by Python word boundaries.
 
     Alternatives are tried in the given order, as Python's alternation does, so an entry
-    listed before a longer entry that starts with it shadows the longer one.
+    listed before a longer entry that starts with it shadows the longer one. Entries are
+    grouped by first letter, keeping their order inside a group: entries with different
+    first letters never match at the same place, so the result is the same, and the
+    engine tests one group per position instead of every entry.
     """
-    alts = "|".join(_quote(w) for w in words)
+    groups: dict[str, list[str]] = {}
+    for w in words:
+        groups.setdefault(w[:1].lower(), []).append(w)
+    alts = "|".join(
+        _quote(ws[0][:1]) + "(?:" + "|".join(_quote(w[1:]) for w in ws) + ")"
+        for ws in groups.values())
     return f"(?<!{WORD})(?:{alts})(?!{WORD})"
 
 

@@ -85,7 +85,8 @@ def sqli_flags(url: Column, decoded: Column | None = None) -> dict[str, Column]:
         "hex": F.coalesce(url.rlike(SQLI_RULES["hex"]), F.lit(False)),
         "taut": has_tautology(url),
         "kw": F.coalesce(url.rlike(kw), F.lit(False)),
-        "kw_enc": F.coalesce(url.rlike(SQLI_ENCODED_GATE) & decoded.rlike(kw), F.lit(False)),
+        "kw_enc": F.coalesce(url.contains("%") & url.rlike(SQLI_ENCODED_GATE) & decoded.rlike(kw),
+                             F.lit(False)),
     }
 
 

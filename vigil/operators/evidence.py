@@ -71,10 +71,24 @@ def _all(text: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), _empty())
 
 
+def encoded_spans(text: Column) -> Column:
+    """Matches of ``ENCODED_SPAN``, found line by line.
+
+    The greedy ``.*`` runs to the last escape of a line, so a line holds at most one match
+    and it starts at the line's first ``/`` before that escape. Searching each line that
+    has an escape once gives the same matches as a find-all over the text, without
+    retrying from every ``/`` of lines that have none.
+    """
+    lines = F.split(text, "\n", -1)
+    found = F.transform(lines, lambda ln: F.when(ln.rlike("%[a-fA-F0-9]{2}"),
+                                                 F.regexp_extract(ln, ENCODED_SPAN, 0)))
+    return F.coalesce(F.filter(found, lambda m: F.coalesce(m != "", F.lit(False))), _empty())
+
+
 def field_evidence(value: Column) -> Column:
     """Struct of the five evidence arrays of one field value (all empty for null)."""
     text = sanitize(F.lower(value))
-    encoded = F.transform(_all(text, ENCODED_SPAN), percent_decode)
+    encoded = F.transform(encoded_spans(text), percent_decode)
     return F.struct(
         encoded.alias("encoded"),
         _all(text, HEX_LITERAL).alias("hex"),
