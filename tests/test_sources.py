@@ -35,3 +35,16 @@ def test_report_csv_keeps_nested_columns_as_json(spark):
     back = spark.read.option("header", True).option("escape", '"').csv(f"{folder}/out").first()
     assert back.s == 'a, "b"'
     assert json.loads(back.arr) == ["x", "y"] and json.loads(back.m) == {"k": 1.5}
+
+
+def test_text_files_decode_like_python_replace(spark):
+    from pyspark.sql import functions as F
+
+    from vigil.sources.documents import decode_utf8
+
+    # made-up byte strings with invalid, overlong, surrogate and truncated UTF-8 sequences
+    cases = [b"a\xff\xfeb\xe2\x82", b"\xe2\x82\xac ok", b"\xc3", b"x\xed\xa0\x80y", b"\xf0\x9f\x98",
+             b"\xf4\x90\x80\x80", b"\xc0\xaf", b""]
+    df = spark.createDataFrame([(c,) for c in cases], "b binary")
+    got = [r.t for r in df.select(decode_utf8(F.col("b")).alias("t")).collect()]
+    assert got == [c.decode("utf-8", "replace") for c in cases]
