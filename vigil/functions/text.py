@@ -23,7 +23,9 @@ NULL_TOKENS = [
 
 # Characters and sequences removed before detection, tried in this order at each
 # position of a single left-to-right pass: ' " ; * /* -- # , //
-SANITIZE_PATTERN = r"'|\"|;|\*|/\*|--|#|,|//"
+# The single characters, the two that start with '/', and '--' can never match at the
+# same position, so a character class plus two alternatives deletes exactly the same text.
+SANITIZE_PATTERN = r"['\";*#,]|/[*/]|--"
 
 
 def null_if_token(c: Column) -> Column:
