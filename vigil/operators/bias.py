@@ -149,7 +149,7 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    b = F.least(F.floor((x - F.lit(lo)) * bins / F.lit(hi - lo)) + 1, F.lit(bins)).cast("int")
+    b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
     counts = (values.where(x.isNotNull()).groupBy(b.alias("bin"))
                     .agg(F.count(F.lit(1)).alias("documents")))
     edges = spark.range(1, bins + 1).select(
