@@ -255,8 +255,9 @@ def parse_date_text(text: Column) -> Column:
         month = F.lit(1) if m is None else F.coalesce(
             _month_number(grp(m)), grp(m).try_cast("int"))
         day = F.lit(1) if d is None else grp(d).try_cast("int")
-        value = F.try_make_timestamp(grp(y).try_cast("int"), month, day, F.lit(0), F.lit(0),
-                                     F.lit(0), F.lit("UTC")).cast("date")
+        # a local date-time has no zone, so its date does not depend on the session zone
+        value = F.try_make_timestamp_ntz(grp(y).try_cast("int"), month, day, F.lit(0), F.lit(0),
+                                         F.lit(0)).cast("date")
         cond = text.rlike(pattern)
         result = F.when(cond, value) if result is None else result.when(cond, value)
     return result

@@ -38,13 +38,15 @@ def rank_connections(df: DataFrame, k: int = 10) -> DataFrame:
         "ports": F.col("destination_port"),
         "protocols": F.col("protocol"),
     }, k)
-    ports = ranked.where(F.col("ranking") == "ports")
-    named = ports.withColumns({"ranking": F.lit("ports_named"),
-                               "label": rankings.port_label(F.col("key"))})
-    attacked = ports.withColumns({"ranking": F.lit("ports_attacked"), "label": F.col("key")})
-    others = ranked.where(F.col("ranking") != "ports").withColumn("label", F.col("key"))
-    cols = ["ranking", "rank", "key", "label", "n"]
-    return others.select(*cols).unionByName(named.select(*cols)).unionByName(attacked.select(*cols))
+    # each port rank is emitted twice (named and plain) from the same single aggregation
+    key = F.col("key")
+    out = F.when(F.col("ranking") == "ports", F.array(
+        F.struct(F.lit("ports_named").alias("ranking"), rankings.port_label(key).alias("label")),
+        F.struct(F.lit("ports_attacked").alias("ranking"), key.alias("label")),
+    )).otherwise(F.array(F.struct(F.col("ranking").alias("ranking"), key.alias("label"))))
+    return (ranked.select(F.explode(out).alias("o"), "rank", "key", "n")
+                  .select(F.col("o.ranking").alias("ranking"), "rank", "key",
+                          F.col("o.label").alias("label"), "n"))
 
 
 def honeypot_top_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
