@@ -29,6 +29,7 @@ def test_tsv_log_round_trip(spark, odd_dir):
 
 def test_report_csv_keeps_nested_columns_as_json(spark):
     folder = tempfile.mkdtemp(prefix="vigil-csv-")
+    # a made-up report row with a comma, quotes and nested values
     df = spark.createDataFrame([(1, "a, \"b\"", ["x", "y"], {"k": 1.5})],
                                "id long, s string, arr array<string>, m map<string,double>")
     write_report_csv(df, f"{folder}/out")

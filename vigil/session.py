@@ -16,15 +16,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, registering one if unset."""
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_vigil_checkpoints"
     sc.setCheckpointDir(root)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
