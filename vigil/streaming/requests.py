@@ -8,15 +8,16 @@ neither lost nor counted twice.
 
 * ``threat_labels`` appends labelled rows (stateless detectors, no flood rule).
 * ``port_counts`` and ``rate_per_minute`` keep running counts in state and upsert them:
-  every batch writes its changed keys into its own batch folder (rewritten whole if the
-  batch is redone), and the table's current value for a key is the one from its latest
-  batch.
+  every batch writes its changed keys into a fresh folder under its batch number (a batch
+  redone after a stop writes the same values again beside the first attempt), and the
+  table's current value for a key is the one from its latest batch.
 * ``ddos_offenders`` keeps, per client, the event times of its last window (bounded by
   the event-time watermark) and emits the client once when it first reaches the threshold.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,16 +84,23 @@ def run_threat_labels(spark: SparkSession, source: str, out: str, checkpoint: st
 # ---------------------------------------------------------------------------------------
 
 def _upsert_batches(out: str):
+    """Write each micro-batch attempt into a fresh folder under its batch number.
+
+    A batch redone after a stop recomputes the same values from the same state, so
+    attempts of one batch agree and nothing written earlier needs to be removed.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(
+            f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
 def read_upserts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current value per key of an upsert table: the row from the key's latest batch."""
+    """Current value per key of an upsert table: a row from the key's latest batch."""
     df = spark.read.parquet(out)
-    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return df.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.asc("attempt"))
+    return (df.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+              .drop("_r", "batch_id", "attempt"))
 
 
 def run_port_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
