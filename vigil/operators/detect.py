@@ -207,8 +207,14 @@ def csrf_flags(method: Column, headers: Column, n_tokens: Column) -> dict[str, C
 def with_csrf(df: DataFrame, raw_col: str = "request_raw", *, clean: bool = True) -> DataFrame:
     """Add the five forgery flags and ``url`` (token 2 of the raw request)."""
     raw = sanitize(F.col(raw_col)) if clean else F.col(raw_col)
-    df = df.withColumn("_tokens", request_tokens(raw))
-    df = df.withColumns({"_method": F.get("_tokens", 0), "url": F.get("_tokens", 1),
-                         "_headers": header_map(F.col("_tokens"))})
-    flags = csrf_flags(F.col("_method"), F.col("_headers"), F.size("_tokens"))
-    return df.withColumns(flags).drop("_tokens", "_method", "_headers")
+    df = df.withColumn("_raw", raw)
+    # the first two tokens come from anchored patterns; every flag but state_changing needs
+    # a state-changing method, so only those requests (few in a log) are fully tokenized
+    method = F.nullif(F.regexp_extract("_raw", rf"^{WS}*({NON_WS}+)", 1), F.lit(""))
+    url = F.nullif(F.regexp_extract("_raw", rf"^{WS}*{NON_WS}+{WS}+({NON_WS}+)", 1), F.lit(""))
+    df = df.withColumns({"_method": method, "url": url})
+    state = F.col("url").isNotNull() & F.col("_method").isin(STATE_CHANGING_METHODS)
+    df = df.withColumn("_headers", F.when(state, header_map(request_tokens(F.col("_raw")))))
+    flags = csrf_flags(F.col("_method"), F.col("_headers"),
+                       F.when(F.col("url").isNotNull(), F.lit(2)).otherwise(F.lit(0)))
+    return df.withColumns(flags).drop("_raw", "_method", "_headers")
