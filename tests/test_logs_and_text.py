@@ -171,3 +171,15 @@ def test_made_up_text_edge_cases(spark):
                                "doc_id long, text string")
     got = {r.doc_id: (r.match, r.start, r.end) for r in patterns.search(df, "abc$").collect()}
     assert got == {1: ("abc", 2, 5), 2: ("abc", 0, 3)}
+
+
+def test_single_key_top_k(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from vigil.operators import rankings
+
+    rows = trimmed(odd_dir)
+    got = [(r.rank, r.key, r.n) for r in
+           rankings.top_k(honeypot.connection_log_trim(spark, odd_dir), F.col("source_ip"), 5)
+           .orderBy("rank").collect()]
+    assert got == [(i + 1, k, n) for i, (k, n) in enumerate(ranked((r["source_ip"] for r in rows), 5))]

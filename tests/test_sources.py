@@ -49,3 +49,40 @@ def test_text_files_decode_like_python_replace(spark):
     df = spark.createDataFrame([(c,) for c in cases], "b binary")
     got = [r.t for r in df.select(decode_utf8(F.col("b")).alias("t")).collect()]
     assert got == [c.decode("utf-8", "replace") for c in cases]
+
+
+def test_folder_of_files_is_discovered_like_the_table(spark):
+    import io
+    import zipfile
+
+    from vigil.sources import documents as docs
+
+    # made-up stored files: a text file, a Word file, a PDF, and one that is not a document
+    folder = tempfile.mkdtemp(prefix="vigil-files-")
+    os.makedirs(f"{folder}/sub")
+    with open(f"{folder}/sub/quiet_harbor_report.TXT", "wb") as f:
+        f.write("Quiet Harbor Report\nBody line.\n".encode())
+    body = ('<w:document xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main">'
+            "<w:body><w:p><w:r><w:t>First</w:t></w:r></w:p><w:p><w:r><w:t>Second &amp; last</w:t>"
+            "</w:r></w:p></w:body></w:document>")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("word/document.xml", body)
+    with open(f"{folder}/a_b.docx", "wb") as f:
+        f.write(buf.getvalue())
+    pdf = (b"%PDF-1.4\n1 0 obj\n<< /Type /Pages /Kids [3 0 R 2 0 R] /Count 2 >>\nendobj\n"
+           b"2 0 obj\n<< /Type /Page /Contents 5 0 R >>\nendobj\n"
+           b"3 0 obj\n<< /Type /Page /Contents 4 0 R >>\nendobj\n"
+           b"4 0 obj\n<< /Length 20 >>\nstream\nBT (one) ' (two) ' ET\nendstream\nendobj\n"
+           b"5 0 obj\n<< /Length 20 >>\nstream\nBT (three\\051) Tj ET\nendstream\nendobj\n%%EOF\n")
+    with open(f"{folder}/c.pdf", "wb") as f:
+        f.write(pdf)
+    with open(f"{folder}/notes.md", "wb") as f:
+        f.write(b"# not a document\n")
+    files = docs.read_binary_files(spark, folder)
+    found = {r.file_name: (r.ext, r.title) for r in docs.discover(files).collect()}
+    assert found == {"quiet_harbor_report.TXT": ("txt", "Quiet Harbor Report.Txt"),
+                     "a_b.docx": ("docx", "A B"), "c.pdf": ("pdf", "C.Pdf")}
+    contents = {r.path.rsplit("/", 1)[-1]: bytes(r.content) for r in files.collect()}
+    assert docs.docx_text(contents["a_b.docx"]) == "First\nSecond & last"
+    assert docs.pdf_text(contents["c.pdf"]) == "one\ntwothree)"

@@ -33,8 +33,8 @@ def read_binary_files(spark: SparkSession, path: str, glob: str = "*") -> DataFr
     """
     df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
           .option("recursiveFileLookup", True).load(path))
-    return df.select(F.xxhash64("path").alias("doc_id"), "path", "modification_time",
-                     "length", "content")
+    return df.select(F.xxhash64("path").alias("doc_id"), "path",
+                     F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def file_name(path: Column) -> Column:
