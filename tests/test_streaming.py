@@ -51,3 +51,25 @@ def test_stream_rate_per_minute(spark, sf_small):
            rates.selectExpr("actual_ip", "date_trunc('minute', event_time) as minute")
            .groupBy("actual_ip", "minute").count().collect()}
     assert got == exp
+
+
+def test_state_carries_across_micro_batches(spark, sf_mid):
+    # the scale tables are stored in arrival order (the dirty copy is not), so rows never
+    # lag the watermark and the stream must find exactly the batch result
+    import pyarrow.parquet as pq
+
+    out = tempfile.mkdtemp(prefix="vigil-stream-")
+    for name in ("web_requests", "honeypot_log"):
+        tbl = pq.read_table(os.path.join(sf_mid, f"{name}.parquet"))
+        os.makedirs(f"{out}/{name}")
+        step = (tbl.num_rows + 4) // 5
+        for i in range(5):
+            pq.write_table(tbl.slice(i * step, step), f"{out}/{name}/part-{i}.parquet")
+    got = {r.actual_ip for r in streams.run_ddos_offenders(
+        spark, f"{out}/web_requests", f"{out}/o", f"{out}/oc", max_files_per_trigger=1).collect()}
+    assert got and got == {r.actual_ip for r in web.ddos_offender_ips(spark, sf_mid).collect()}
+    counts = {r.destination_port: r.connections for r in streams.run_port_counts(
+        spark, f"{out}/honeypot_log", f"{out}/p", f"{out}/pc", max_files_per_trigger=1).collect()}
+    loaded = honeypot.connection_log_load(spark, sf_mid)
+    assert counts == {r.destination_port: r["count"] for r in
+                      loaded.where("destination_port is not null").groupBy("destination_port").count().collect()}

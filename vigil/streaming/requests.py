@@ -103,9 +103,11 @@ def read_upserts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
               .drop("_r", "batch_id", "attempt"))
 
 
-def run_port_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def run_port_counts(spark: SparkSession, source: str, out: str, checkpoint: str, *,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running connections per destination port, upserted per batch."""
-    lines = map_null_tokens(read_stream(spark, source)).where(F.col("destination_port").isNotNull())
+    lines = (map_null_tokens(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+             .where(F.col("destination_port").isNotNull()))
     counts = lines.groupBy("destination_port").agg(F.count(F.lit(1)).alias("connections"))
     _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(out)), checkpoint)
     return read_upserts(spark, out, ["destination_port"])
@@ -180,8 +182,9 @@ def offender_stream(requests: DataFrame, *, window_seconds: int = bursts.DEFAULT
         GroupStateTimeout.NoTimeout)
 
 
-def run_ddos_offenders(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def run_ddos_offenders(spark: SparkSession, source: str, out: str, checkpoint: str, *,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each flooding client once to a Parquet table; returns the table."""
-    stream = offender_stream(read_stream(spark, source))
+    stream = offender_stream(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     _run(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
     return spark.read.parquet(out)
