@@ -73,3 +73,13 @@ def test_state_carries_across_micro_batches(spark, sf_mid):
     loaded = honeypot.connection_log_load(spark, sf_mid)
     assert counts == {r.destination_port: r["count"] for r in
                       loaded.where("destination_port is not null").groupBy("destination_port").count().collect()}
+    minutes = {(r.actual_ip, r.minute): r.requests for r in streams.run_rate_per_minute(
+        spark, f"{out}/web_requests", f"{out}/m", f"{out}/mc", max_files_per_trigger=1).collect()}
+    rates = web.request_rate_window(spark, sf_mid)
+    exp = {(r.actual_ip, r.minute): r["count"] for r in
+           rates.selectExpr("actual_ip", "date_trunc('minute', event_time) as minute")
+           .groupBy("actual_ip", "minute").count().collect()}
+    # placeholder times at the epoch lag the watermark by decades; once the watermark has
+    # moved they are late rows, which a stream may ignore
+    recent = {k: v for k, v in exp.items() if k[1].year >= 2000}
+    assert {k: v for k, v in minutes.items() if k[1].year >= 2000} == recent

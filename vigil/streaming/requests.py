@@ -121,9 +121,11 @@ def timed_requests(requests: DataFrame) -> DataFrame:
 
 
 def run_rate_per_minute(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+                        watermark: str = DEFAULT_WATERMARK, *,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests per client and event-time minute, upserted per batch."""
-    rows = timed_requests(read_stream(spark, source)).withWatermark("event_time", watermark)
+    rows = (timed_requests(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+            .withWatermark("event_time", watermark))
     counts = (rows.groupBy("actual_ip", F.window("event_time", "1 minute").alias("w"))
                   .agg(F.count(F.lit(1)).alias("requests"))
                   .select("actual_ip", F.col("w.start").alias("minute"), "requests"))
