@@ -77,3 +77,34 @@ def flag_offenders(df: DataFrame, offender_keys: DataFrame, key_col: str,
     return (df.join(marks, key_col, "left")
               .withColumn(flag_col, F.coalesce(F.col("_hit"), F.lit(False)))
               .drop("_hit"))
+
+
+def offender_keys(df: DataFrame, key_col: str, time_col: str, *,
+                  window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                  threshold: int = DEFAULT_THRESHOLD,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Distinct keys whose trailing-window count reaches ``threshold`` on some row.
+
+    Equivalent to :func:`offenders` over :func:`trailing_counts`, but with one ``lag``
+    instead of two range frames: in time order, ``threshold`` rows fall inside some window
+    ``(t - w, t]`` exactly when a row lies less than ``w`` after the row ``threshold - 1``
+    places before it. Rows are partitioned by (key, time bucket) with the previous
+    bucket's last window copied in, as in :func:`trailing_counts`, so every row sees all
+    of its predecessors that could be inside its window.
+    """
+    if bucket_seconds < window_seconds:
+        raise ValueError("bucket_seconds must be at least window_seconds")
+    w_us = int(window_seconds * 1_000_000)
+    b_us = int(bucket_seconds * 1_000_000)
+    rows = (df.where(F.col(key_col).isNotNull() & F.col(time_col).isNotNull())
+              .select(key_col, F.unix_micros(F.col(time_col)).alias("_t"))
+              .withColumn("_b", F.floor(F.col("_t") / F.lit(b_us))))
+    near_next = F.col("_t") > (F.col("_b") + 1) * F.lit(b_us) - F.lit(w_us)
+    rows = rows.withColumn(
+        "_part", F.explode(F.when(near_next, F.array(F.col("_b"), F.col("_b") + 1))
+                           .otherwise(F.array(F.col("_b")))))
+    spec = Window.partitionBy(key_col, "_part").orderBy("_t")
+    earlier = F.lag("_t", threshold - 1).over(spec)
+    return (rows.withColumn("_earlier", earlier)
+                .where(F.col("_t") - F.col("_earlier") < F.lit(w_us))
+                .select(key_col).distinct())

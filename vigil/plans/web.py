@@ -195,8 +195,10 @@ def detect_threats(df: DataFrame, *, extended: bool = False,
     ``df`` is the loaded log with a URL. The flood branch reads only client and time,
     reduces them to the (small) set of flooding clients and joins that back.
     """
-    flagged = bursts.flag_offenders(
-        df, offender_ips(df, window_seconds=window_seconds, threshold=threshold), "actual_ip")
+    timed = df.select("actual_ip", parse_event_time(F.col("timestamp")).alias("event_time"))
+    flooding = bursts.offender_keys(timed, "actual_ip", "event_time",
+                                    window_seconds=window_seconds, threshold=threshold)
+    flagged = bursts.flag_offenders(df, flooding, "actual_ip")
     flagged = request_flags(flagged, extended=extended)
     rules = labels.EXTENDED_LABEL_RULES if extended else labels.LABEL_RULES
     return labels.with_labels(flagged, rules)
