@@ -6,9 +6,10 @@
    similarity agree in at least ``matches`` coordinates with near certainty, so they must share
    a list even if each keeps only its ``coordinates - matches + 1`` rarest ones. Frequent
    values, which long shared passages and common words cause, are skipped this way.
-3. In each list, every class is paired with the list's most typical member, and with the others
-   of its block of at most ``BLOCK`` classes. A list of thousands of variants of one text
-   therefore gives rows in proportion to its length, and its members link through the typical one.
+3. In a list of at most ``ALL_PAIRS`` classes, all are paired. In a longer one, each is paired with
+   the most typical member, so that a list of thousands of variants of one text gives rows in
+   proportion to its length. Variants link through the typical one, and through the short lists
+   of what two of them have in common beyond it.
 4. Pairs that agree in at least ``matches`` coordinates are confirmed on the full sets, and the
    links are joined to connected components.
 """
@@ -28,7 +29,7 @@ from vigil.llm.shingles import WordHashes, shingle_set
 from vigil.session import written
 
 COORDINATES = 64
-BLOCK = 32
+ALL_PAIRS = 32
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * 2 + 1
 
 
@@ -82,11 +83,10 @@ def candidate_pairs(classes: DataFrame, matches: int) -> DataFrame:
     heads = rarest.groupBy("list").agg(F.max_by(
         "doc_id", F.struct("typical", -F.col("doc_id"))).alias("head"))
     to_head = rarest.join(heads, "list").select("doc_id", "head")
-    blocks = rarest.select("list", "doc_id", F.pmod(
-        F.xxhash64("doc_id"), F.ceil(F.col("length") / BLOCK)).alias("block"))
-    in_block = (blocks.alias("x").join(blocks.alias("y"), ["list", "block"])
-                .where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id"))
-    pairs = to_head.union(in_block).toDF("a", "b").where("a <> b").select(
+    short = rarest.where(F.col("length") <= ALL_PAIRS).select("list", "doc_id")
+    among = (short.alias("x").join(short.alias("y"), "list")
+             .where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id"))
+    pairs = to_head.union(among).toDF("a", "b").where("a <> b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     same = F.expr("aggregate(zip_with(x.signature, y.signature, (p, q) -> int(p = q)), 0, "
                   "(total, p) -> total + p)")
@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = written(sketches.where("doc_id IS NOT NULL AND set_hash IS NOT NULL").groupBy("set_hash")
                       .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
                       "near-duplicates-classes")
-    # Six standard deviations of the number of equal coordinates below its mean.
+    # Five standard deviations of the number of equal coordinates below its mean.
     share = percent / 100
     matches = max(1, int(COORDINATES * share - 5 * (COORDINATES * share * (1 - share)) ** 0.5))
     pairs = written(candidate_pairs(classes, matches), "near-duplicates-pairs")
