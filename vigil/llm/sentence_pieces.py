@@ -84,7 +84,7 @@ class PieceEncoder:
     _byte = re.compile(r"<0x([0-9A-F]{2})>")
     _unit = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
-    def __init__(self, pieces: list[tuple[str, float]], special: set[int], limit: int = 400_000):
+    def __init__(self, pieces: list[tuple[str, float]], special: set[int], limit: int = 800_000):
         scores = log_scores([score for _, score in pieces])
         self.limit, self.known = limit, {}
         self.text = [b""] * len(pieces)

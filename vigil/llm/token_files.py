@@ -49,8 +49,9 @@ class WordEncoder:
     _between_words = re.compile(r"(?<=\S) (?=\S)")
     _any_space = re.compile(r"\s")
     _odd_space = re.compile(r" \s|\s ")
+    _marks = ".,;:!?#$%&*"
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 800_000):
         self.definition, self.limit = definition, limit
         self._start()
 
@@ -71,12 +72,25 @@ class WordEncoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, unseen: list[str]) -> None:
-        """Encode new words, many to a call; a token that opens with a space starts a word."""
+        """Encode new words; marks after a letter or digit are always tokens of their own."""
+        stems = {word: word.rstrip(self._marks) for word in unseen if word and word[-1] in self._marks}
+        stems = {word: stem for word, stem in stems.items() if stem and stem[-1].isalnum()}
+        self._encode_words(list({*(word for word in unseen if word not in stems),
+                                 *(stem for stem in stems.values() if stem not in self.known)}))
+        for word, stem in stems.items():
+            marks = word[len(stem) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks)
+            self.known[word] = self.known[stem] + self.marks[marks]
+
+    def _encode_words(self, unseen: list[str]) -> None:
+        """Encode many words to a call; a token that opens with a space starts a word."""
         plain = [word for word in unseen if word and not self._any_space.search(word)]
         groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
         found = self.tokenizer.encode_batch_fast(

@@ -10,14 +10,15 @@ Addresses that differ only in scheme, fragment, tracking parameters, a closing s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import html
+import re
+from collections.abc import Sequence
 from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vigil.llm.components import connected_components
 from vigil.session import written
@@ -63,11 +64,10 @@ def page_key(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host, path, F.lit("?"), own))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _target(url: pd.Series, canonical: pd.Series, refresh: pd.Series) -> pd.Series:
     """The absolute address that a link or refresh element of a page names."""
     def target(base: str, *elements: str) -> str | None:
-        import re
         for element, form in zip(elements, (r"\bhref\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r"\burl\s*=\s*([^\"'>]+)")):
             if element and (found := re.search(form, element, re.I)):
                 try:
