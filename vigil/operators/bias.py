@@ -139,7 +139,8 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
 
     The range is one small aggregate (two numbers reach the driver, no rows); each
     value's bin is then a projection, and the counts are a partial-then-final aggregation
-    over at most ``bins`` keys. Empty bins come from a generated ``1..bins`` range.
+    over at most ``bins`` keys. If all values are equal, they fill the bin that starts in the
+    middle of a range of 1 around them. Empty bins come from a generated ``1..bins`` range.
     """
     x = F.col(col)
     lo, hi = values.agg(F.min(x), F.max(x)).first()
@@ -147,9 +148,11 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     if lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, documents long")
     if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+        lo, hi, b = lo - 0.5, hi + 0.5, F.lit(bins // 2 + 1)
+        width = (hi - lo) / bins
+    else:
+        width = (hi - lo) / bins
+        b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
     counts = (values.where(x.isNotNull()).groupBy(b.alias("bin"))
                     .agg(F.count(F.lit(1)).alias("documents")))
     edges = spark.range(1, bins + 1).select(

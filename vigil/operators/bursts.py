@@ -19,9 +19,11 @@ client in a single task. This module avoids both:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import small_side
+
 DEFAULT_WINDOW_SECONDS = 60
 DEFAULT_THRESHOLD = 50
 DEFAULT_BUCKET_SECONDS = 3600
@@ -70,10 +72,11 @@ def flag_offenders(df: DataFrame, offender_keys: DataFrame, key_col: str,
                    flag_col: str = "ddos_flag") -> DataFrame:
     """Set ``flag_col`` on every row whose key is an offender (all of its rows).
 
-    The offender table has one row per flooding client; adaptive execution broadcasts it
-    when its measured size is small and falls back to a (skew-split) shuffle join when not.
+    The offenders (one row per flooding client) are computed first, so that ``df`` is not
+    shuffled to attach them unless there are very many.
     """
-    marks = offender_keys.select(key_col).distinct().withColumn("_hit", F.lit(True))
+    marks = small_side(offender_keys.select(key_col).distinct(), "offenders").withColumn(
+        "_hit", F.lit(True))
     return (df.join(marks, key_col, "left")
               .withColumn(flag_col, F.coalesce(F.col("_hit"), F.lit(False)))
               .drop("_hit"))
@@ -108,3 +111,60 @@ def offender_keys(df: DataFrame, key_col: str, time_col: str, *,
     return (rows.withColumn("_earlier", earlier)
                 .where(F.col("_t") - F.col("_earlier") < F.lit(w_us))
                 .select(key_col).distinct())
+
+
+def merged_stretches(rows: DataFrame, key_col: str, first: dict[str, Column],
+                     merge: dict[str, Column],
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Join rows of a key into stretches: a row that starts by the ``reach`` so far continues one.
+
+    ``rows`` has ``start`` and ``reach`` in microseconds. ``first`` aggregates rows, and ``merge`` the
+    results of ``first``. Rows are merged within (key, time bucket) first; only the stretches that
+    are left meet in one task per key, so a busy client does not.
+    """
+    def merged(part: DataFrame, by: list[str], values: dict[str, Column]) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy("start", "reach")
+        before = F.max("reach").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.when(F.col("start") <= before, 0).otherwise(1)
+        return (part.withColumn("_opens", opens)
+                .withColumn("_stretch", F.sum("_opens").over(
+                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .groupBy(*by, "_stretch")
+                .agg(F.min("start").alias("start"), F.max("reach").alias("reach"),
+                     *[value.alias(name) for name, value in values.items()]))
+
+    bucket = F.floor(F.col("start") / F.lit(bucket_seconds * 1_000_000))
+    short = merged(rows.withColumn("_bucket", bucket), [key_col, "_bucket"], first)
+    return merged(short.drop("_stretch"), [key_col], merge).drop("_stretch")
+
+
+def flood_spans(df: DataFrame, key_col: str, time_col: str, *,
+                window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """``span_start``, ``span_end`` and ``peak_per_window`` of each time a key floods.
+
+    The rate at a moment is the number of rows in the window that ends there. Once a row brings it
+    to ``threshold``, it stays there until the row ``threshold - 1`` places earlier leaves the
+    window; such intervals are merged. Every row sees its whole window, as in
+    :func:`trailing_counts`.
+    """
+    width = F.lit(int(window_seconds * 1_000_000))
+    rates = trailing_counts(df.select(key_col, time_col), key_col, time_col,
+                            window_seconds=window_seconds)
+    peaks = rates.where(F.col("req_per_window") >= threshold).select(
+        key_col, F.unix_micros(time_col).alias("start"), "req_per_window").distinct()
+    # The row that many places back is the first of the window's latest ``threshold`` rows.
+    hot = df.join(small_side(peaks.select(key_col).distinct(), "flooding-keys"), key_col, "left_semi")
+    bucket = F.lit(DEFAULT_BUCKET_SECONDS * 1_000_000)
+    rows = hot.where(F.col(time_col).isNotNull()).select(key_col, F.unix_micros(time_col).alias("start"))
+    rows = rows.withColumn("_part", F.explode(F.array_distinct(F.array(
+        F.floor(F.col("start") / bucket), F.floor((F.col("start") + width) / bucket)))))
+    order = Window.partitionBy(key_col, "_part").orderBy("start")
+    rows = (rows.withColumn("reach", F.lag("start", threshold - 1).over(order) + width)
+            .where((F.col("reach") > F.col("start")) & (F.col("_part") == F.floor(F.col("start") / bucket)))
+            .groupBy(key_col, "start").agg(F.max("reach").alias("reach")))
+    peak = F.max("req_per_window")
+    spans = merged_stretches(rows.join(peaks, [key_col, "start"]), key_col,
+                             {"req_per_window": peak}, {"peak_per_window": peak})
+    return spans.select(key_col, F.timestamp_micros("start").alias("span_start"),
+                        F.timestamp_micros("reach").alias("span_end"), "peak_per_window")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.dates import parse_access_time
 from vigil.operators import patterns
 from vigil.operators.addresses import ip_profile
 from vigil.sources.logs import parse_access_log, read_table
@@ -43,6 +44,14 @@ def top_clients(parsed: DataFrame, k: int = 10) -> DataFrame:
                       (F.col("errors") / F.col("lines")).alias("error_share"))
 
 
+def access_log_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log lines per UTC hour and class of status, such as ``4xx``."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(parse_access_time(F.col("date"))) / 3600) * 3600)
+    return (access_log_ingest(spark, data_dir)
+            .select(hour.alias("hour"), F.concat(F.substring("status", 1, 1), F.lit("xx")).alias("status_class"))
+            .where("hour IS NOT NULL").groupBy("hour", "status_class").agg(F.count(F.lit(1)).alias("lines")))
+
+
 def access_log_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest access-log clients."""
     return top_clients(access_log_ingest(spark, data_dir))

@@ -35,9 +35,8 @@ def doc_discover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_content(spark: SparkSession, data_dir: str, exts: list[str]) -> DataFrame:
-    found = doc_discover(spark, data_dir).where(F.col("ext").isin(exts))
-    files = read_table(spark, data_dir, "doc_files").select("doc_id", "content")
-    return found.join(files, "doc_id")
+    files = read_table(spark, data_dir, "doc_files")
+    return docsrc.discover(files, None, "content").where(F.col("ext").isin(exts))
 
 
 def doc_ingest_txt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +47,7 @@ def doc_ingest_txt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_parsed(spark: SparkSession, data_dir: str, exts: list[str], extract) -> DataFrame:
     df = _with_content(spark, data_dir, exts)
-    parsed = docsrc.extract_with(df, extract)
-    return df.select("doc_id", "file_name", "title").join(parsed, "doc_id").select(
-        "doc_id", "file_name", "title", "text", "error")
+    return docsrc.extract_with(df, extract)
 
 
 def doc_ingest_docx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +307,13 @@ def build_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_document_bias_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Build the report, write it as CSV (nested columns as JSON text) and return it."""
+    """Build the report, write it as CSV (nested columns as JSON text) and return it.
+
+    Files that cannot be read are listed with their errors in ``<out_dir>-unreadable``.
+    """
+    unreadable = doc_ingest_docx(spark, data_dir).unionByName(doc_ingest_pdf(spark, data_dir))
+    write_report_csv(unreadable.where("error IS NOT NULL").select("doc_id", "file_name", "error"),
+                     f"{out_dir.rstrip('/')}-unreadable")
     report = build_bias_report(spark, data_dir).checkpoint(eager=True)
     write_report_csv(report, out_dir)
     log.info("document bias report: %d articles", report.count())

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import rankings, sketches
+from vigil.operators import bursts, rankings, sketches
 from vigil.functions.text import null_if_token_sql
 from vigil.sources.logs import drop_file_trailer, map_null_tokens, read_table
 
@@ -54,6 +54,31 @@ def honeypot_top_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_connections(connection_log_trim(spark, data_dir))
 
 
+def honeypot_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each source address: connections less than 30 minutes apart."""
+    return source_sessions(connection_log_trim(spark, data_dir))
+
+
+def source_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Split connections of each source at gaps of ``gap_seconds`` or more.
+
+    Rows without an address or a readable epoch time are left out.
+    """
+    readable = F.col("ts").rlike(r"\A[0-9]+(?:\.[0-9]{1,6})?\z")
+    micros = F.when(readable, (F.col("ts").try_cast("decimal(24,6)") * 1_000_000).try_cast("bigint"))
+    rows = (df.select("source_ip", "destination_port", micros.alias("start"))
+            .where("source_ip IS NOT NULL AND start IS NOT NULL")
+            .withColumn("reach", F.col("start") + F.lit(gap_seconds * 1_000_000 - 1)))
+    found = bursts.merged_stretches(
+        rows, "source_ip",
+        {"last": F.max("start"), "connections": F.count(F.lit(1)), "ports": F.collect_set("destination_port")},
+        {"last": F.max("last"), "connections": F.sum("connections"),
+         "ports": F.array_distinct(F.flatten(F.collect_list("ports")))})
+    return found.select("source_ip", F.timestamp_micros("start").alias("session_start"),
+                        F.timestamp_micros("last").alias("session_end"), "connections",
+                        F.size("ports").cast("long").alias("distinct_ports"))
+
+
 def approx_distinct_sources_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct source addresses per destination port."""
     return sketches.distinct_per_group(connection_log_trim(spark, data_dir), "destination_port",

@@ -21,7 +21,7 @@ from vigil.functions.text import html_unescape, null_if_token_sql, percent_decod
 from vigil.operators import bursts, detect, evidence, labels, sketches
 from vigil.operators.addresses import with_ip_profile
 from vigil.plans import honeypot
-from vigil.session import work_dir
+from vigil.session import work_dir, written
 from vigil.sources.logs import load_request_log, read_table
 from vigil.sources.sinks import write_report_csv
 
@@ -221,8 +221,31 @@ def request_threat_labels_extended(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def threat_report_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled request with its log columns, all detector flags and its label."""
-    return labels.keep_labelled(labelled_requests(spark, data_dir)).select(*DETAILED_COLUMNS)
+    """Every labelled request with its log columns, all detector flags and its label.
+
+    The report is also written as CSV to a fresh folder below the checkpoint folder.
+    """
+    report = written(labels.keep_labelled(labelled_requests(spark, data_dir))
+                     .select(*DETAILED_COLUMNS), "labelled-requests")
+    write_report_csv(report, work_dir(spark, "threat_report_detailed"))
+    return report
+
+
+def ddos_offender_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times during which a client sends 50 requests within 60 seconds, with the peak."""
+    df = requests_with_url(spark, data_dir)
+    timed = df.select("actual_ip", parse_event_time(F.col("timestamp")).alias("event_time"))
+    return bursts.flood_spans(timed, "actual_ip", "event_time")
+
+
+def request_threat_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last event time and requests of each client address and threat kind."""
+    df = labelled_requests(spark, data_dir).select(
+        "actual_ip", parse_event_time(F.col("timestamp")).alias("event_time"),
+        "threats_detected_label", "threats_detected")
+    return labels.explode_labels(df).groupBy("actual_ip", "label").agg(
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+        F.count(F.lit(1)).alias("requests"))
 
 
 def run_web_threat_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,3 +49,13 @@ def written(rows: DataFrame, job: str) -> DataFrame:
     path = work_dir(rows.sparkSession, job)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_side(rows: DataFrame, job: str, most_rows: int = 500_000) -> DataFrame:
+    """``rows`` computed first and counted, for joining them to a large table.
+
+    Up to ``most_rows`` narrow rows are broadcast, so the large table is not shuffled. More rows
+    are left to the optimizer, which knows their size and splits skewed keys of a shuffle join.
+    """
+    table = written(rows, job)
+    return F.broadcast(table) if table.count() <= most_rows else table

@@ -47,15 +47,18 @@ def title_from_file_name(name: Column) -> Column:
     return title_case(F.replace(F.replace(name, F.lit("_"), F.lit(" ")), F.lit(".docx"), F.lit("")))
 
 
-def discover(files: DataFrame, extensions: list[str] | None = None) -> DataFrame:
-    """Keep document files by extension (any case): ``doc_id, file_name, ext, title, length``."""
+def discover(files: DataFrame, extensions: list[str] | None = None, *keep: str) -> DataFrame:
+    """Keep document files by extension (any case): ``doc_id, file_name, ext, title, length``.
+
+    Columns named in ``keep``, such as ``content``, follow.
+    """
     exts = extensions or DOCUMENT_EXTENSIONS
     name = file_name(F.col("path"))
     ext = F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
-    return (files.select("doc_id", name.alias("file_name"), ext.alias("ext"), "length")
+    return (files.select("doc_id", name.alias("file_name"), ext.alias("ext"), "length", *keep)
                  .where(F.col("ext").isin(exts) & F.col("file_name").contains("."))
                  .withColumn("title", title_from_file_name(F.col("file_name")))
-                 .select("doc_id", "file_name", "ext", "title", "length"))
+                 .select("doc_id", "file_name", "ext", "title", "length", *keep))
 
 
 def decode_utf8(content: Column) -> Column:
@@ -161,11 +164,11 @@ def simple_pdf_pages(data: bytes) -> list[str]:
 # Per-file extraction as a distributed step
 # ---------------------------------------------------------------------------------------
 
-EXTRACTED_SCHEMA = "doc_id long, text string, error string"
+EXTRACTED_SCHEMA = "doc_id long, file_name string, title string, text string, error string"
 
 
 def extract_with(files: DataFrame, extract: Callable[[bytes], str]) -> DataFrame:
-    """Run ``extract`` on every file's bytes: ``(doc_id, text, error)``.
+    """Run ``extract`` on every file's bytes: ``(doc_id, file_name, title, text, error)``.
 
     The files are spread over tasks as they come (one Arrow batch per call); a failure
     on one file is recorded in ``error`` and its text is null.
@@ -179,10 +182,10 @@ def extract_with(files: DataFrame, extract: Callable[[bytes], str]) -> DataFrame
                     errors.append(None)
                 except Exception as exc:  # any unreadable file becomes an error row
                     texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "error": errors})
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield batch.drop(columns="content").assign(text=texts, error=errors)
 
-    return files.select("doc_id", "content").mapInPandas(run, EXTRACTED_SCHEMA)
+    return files.select("doc_id", "file_name", "title", "content").mapInPandas(run, EXTRACTED_SCHEMA)
 
 
 def pdf_text(data: bytes, pages: Callable[[bytes], list[str]] = simple_pdf_pages) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.regex import DIGIT, PY, WORD
 from vigil.functions.text import null_if_token
+from vigil.session import small_side
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,12 +46,11 @@ def drop_file_trailer(df: DataFrame, file_col: str = "log_file",
                       line_col: str = "line_no") -> DataFrame:
     """Drop the last line of every file, whatever it holds.
 
-    The last line is found with a partial aggregate (one row per file), and removed with
-    an anti join on ``(file, line)``. The aggregate is tiny next to the log, so adaptive
-    execution broadcasts it; if it is not, the join key includes the line number, so a
-    single huge file does not land in one task.
+    The last lines (one row per file) are computed first and removed with an anti join on
+    ``(file, line)``, so the log itself is not shuffled. With very many files it is, and as the
+    key includes the line number, a single huge file does not land in one task.
     """
-    last = df.groupBy(file_col).agg(F.max(line_col).alias(line_col))
+    last = small_side(df.groupBy(file_col).agg(F.max(line_col).alias(line_col)), "last-lines")
     return df.join(last, [file_col, line_col], "left_anti")
 
 

@@ -17,9 +17,10 @@ def to_flat_text(df: DataFrame) -> DataFrame:
 def write_report_csv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write a report as comma-separated text with a header and no index column.
 
-    Quotes inside values are doubled. Nested columns become JSON text. The write is
+    Quotes inside values are doubled, and white space around values is kept. Nested columns become JSON text. The write is
     distributed: one file per partition under ``path``. An existing ``path`` is an error
     unless the caller passes another ``mode``.
     """
     (to_flat_text(df).write.mode(mode).option("header", True).option("escape", '"')
-     .option("quoteAll", False).csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
