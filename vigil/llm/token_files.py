@@ -40,18 +40,18 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WordEncoder:
-    """Encodes whole texts with a tokenizer, remembering the ids of the words it has met.
+    """Encodes whole texts with a byte-level tokenizer, remembering the ids of words it has met.
 
-    Byte-level tokenizers never join characters across a single space between two words, so a text
-    may be cut there. Broadcast once, it keeps its memory from task to task of a Python worker.
+    Such tokenizers never join characters across a single space or line break between two words,
+    nor a letter with a mark after it, so a text may be cut there. Sent to the workers once, it
+    keeps its memory from task to task.
     """
 
     _between_words = re.compile(r"(?<=\S) (?=\S)")
-    _any_space = re.compile(r"\s")
-    _odd_space = re.compile(r" \s|\s ")
+    _any_space, _two_spaces = re.compile(r"\s"), re.compile(r"\s\s")
     _marks = ".,;:!?#$%&*"
 
-    def __init__(self, definition: str, limit: int = 800_000):
+    def __init__(self, definition: str, limit: int = 600_000):
         self.definition, self.limit = definition, limit
         self._start()
 
@@ -69,52 +69,57 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        # Tokens that open a word after a space, and the line break, which stands alone.
+        self.opens = {" ": np.zeros(max(vocabulary.values()) + 1, bool)}
+        self.opens["\n"] = self.opens[" "].copy()
+        self.opens[" "][[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
+        self.opens["\n"][vocabulary["Ċ"]] = True
+        self.line_break = self._ids("\n")
+        self.known: dict[str, dict[str, bytes]] = {" ": {}, "\n": {}}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, unseen: list[str]) -> None:
-        """Encode new words; marks after a letter or digit are always tokens of their own."""
-        stems = {word: word.rstrip(self._marks) for word in unseen if word and word[-1] in self._marks}
+    def _learn(self, before: str, words: set[str]) -> None:
+        """Remember words that follow a space, or that open a line or follow a letter."""
+        known, opening = self.known[before], self.known["\n"]
+        stems = {word: word.rstrip(self._marks) for word in words if word and word[-1] in self._marks}
         stems = {word: stem for word, stem in stems.items() if stem and stem[-1].isalnum()}
-        self._encode_words(list({*(word for word in unseen if word not in stems),
-                                 *(stem for stem in stems.values() if stem not in self.known)}))
+        marks = {word[len(stem) :] for word, stem in stems.items()}
+        self._encode("\n", {x for x in marks if x not in opening})
+        self._encode(before, {x for x in (stems.get(word, word) for word in words) if x not in known})
         for word, stem in stems.items():
-            marks = word[len(stem) :]
-            if marks not in self.marks:
-                self.marks[marks] = self._ids(marks)
-            self.known[word] = self.known[stem] + self.marks[marks]
-
-    def _encode_words(self, unseen: list[str]) -> None:
-        """Encode many words to a call; a token that opens with a space starts a word."""
-        plain = [word for word in unseen if word and not self._any_space.search(word)]
+            known[word] = known[stem] + opening[word[len(stem) :]]
+
+    def _encode(self, before: str, words: set[str]) -> None:
+        """Encode many words to a call, and cut the ids where the next word begins."""
+        known, size, skip = self.known[before], self.dtype.itemsize, before == "\n"
+        plain = [word for word in words if word and not self._any_space.search(word)]
         groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
         found = self.tokenizer.encode_batch_fast(
-            [" " + " ".join(group) for group in groups], add_special_tokens=False)
+            [before + before.join(group) for group in groups], add_special_tokens=False)
         for group, encoding in zip(groups, found):
             ids = np.array(encoding.ids, self.dtype)
-            starts = np.flatnonzero(self.opens[ids])
+            starts = np.flatnonzero(self.opens[before][ids])
             if len(starts) == len(group):
-                raw, size = ids.tobytes(), self.dtype.itemsize
-                ends = [*(starts[1:] * size).tolist(), len(raw)]
-                self.known.update(zip(group, map(raw.__getitem__, map(slice, (starts * size).tolist(), ends))))
-        for word in unseen:
-            if word not in self.known:
-                self.known[word] = self._ids(" " + word)
+                raw, ends = ids.tobytes(), [*(starts[1:] * size).tolist(), len(ids) * size]
+                first = ((starts + skip) * size).tolist()
+                known.update(zip(group, (raw[i:j] for i, j in zip(first, ends))))
+        for word in words:
+            if word not in known:
+                known[word] = self._ids(word if skip else f" {word}")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian token ids of each text."""
-        cut = [self._between_words.split(text) if self._odd_space.search(text) else text.split(" ")
-               for text in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        self._learn(list({word for words in cut for word in words[1:] if word not in self.known}))
-        known = self.known.__getitem__
-        return [self._ids(words[0]) + b"".join(map(known, words[1:])) for words in cut]
+        if sum(map(len, self.known.values())) > self.limit:
+            self.known = {" ": {}, "\n": {}}
+        cut = [[self._between_words.split(text)] if self._two_spaces.search(text)
+               else [line.split(" ") for line in text.split("\n")] for text in texts]
+        later, opening = self.known[" "], self.known["\n"]
+        self._learn("\n", {line[0] for lines in cut for line in lines if line[0] not in opening})
+        self._learn(" ", {word for lines in cut for line in lines for word in line[1:] if word not in later})
+        return [self.line_break.join([opening[line[0]] + b"".join(map(later.__getitem__, line[1:]))
+                                      for line in lines]) for lines in cut]
 
 
 def _write_shard(folder: str, encoder, end_id: int, length: int):
