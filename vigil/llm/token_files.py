@@ -51,7 +51,7 @@ class WordEncoder:
     _any_space, _two_spaces = re.compile(r"\s"), re.compile(r"\s\s")
     _marks = ".,;:!?#$%&*"
 
-    def __init__(self, definition: str, limit: int = 600_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         self.definition, self.limit = definition, limit
         self._start()
 
@@ -109,12 +109,17 @@ class WordEncoder:
             if word not in known:
                 known[word] = self._ids(word if skip else f" {word}")
 
+    def _forget(self, needed: set[str]) -> None:
+        """Keep only the words that the present texts hold; most others came once."""
+        self.known = {before: {word: ids for word, ids in known.items() if word in needed}
+                      for before, known in self.known.items()}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian token ids of each text."""
-        if sum(map(len, self.known.values())) > self.limit:
-            self.known = {" ": {}, "\n": {}}
         cut = [[self._between_words.split(text)] if self._two_spaces.search(text)
                else [line.split(" ") for line in text.split("\n")] for text in texts]
+        if sum(map(len, self.known.values())) > self.limit:
+            self._forget({word for lines in cut for line in lines for word in line})
         later, opening = self.known[" "], self.known["\n"]
         self._learn("\n", {line[0] for lines in cut for line in lines if line[0] not in opening})
         self._learn(" ", {word for lines in cut for line in lines for word in line[1:] if word not in later})
@@ -123,7 +128,7 @@ class WordEncoder:
 
 
 def _write_shard(folder: str, encoder, end_id: int, length: int):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         shard, tool = TaskContext.get().partitionId(), shared(encoder)
@@ -146,14 +151,13 @@ def _write_shard(folder: str, encoder, end_id: int, length: int):
 
             row_bytes = length * tool.dtype.itemsize
             for batch in batches:
-                for first in range(0, len(batch), 512):
-                    part = batch.iloc[first : first + 512]
-                    coded = [x + end for x in tool.encode([text or "" for text in part["text"]])]
+                for first in range(0, batch.num_rows, 512):
+                    part = batch.slice(first, 512)
+                    coded = [x + end for x in tool.encode([text or "" for text in part["text"].to_pylist()])]
                     sizes = np.array([len(x) // tool.dtype.itemsize for x in coded], np.int64)
                     document_rows.write_batch(pa.record_batch([
-                        pa.array(part["doc_id"], pa.int64(), from_pandas=True),
-                        pa.array(total + np.cumsum(sizes) - sizes), pa.array(sizes)], schema=index))
-                    documents, total = documents + len(part), total + int(sizes.sum())
+                        part["doc_id"], pa.array(total + np.cumsum(sizes) - sizes), pa.array(sizes)], schema=index))
+                    documents, total = documents + part.num_rows, total + int(sizes.sum())
                     held += b"".join(coded)
                     whole = len(held) // row_bytes * row_bytes
                     if whole:
@@ -162,8 +166,8 @@ def _write_shard(folder: str, encoder, end_id: int, length: int):
             if held:
                 put(held + bytes(row_bytes - len(held)), len(held) // tool.dtype.itemsize)
         if documents:
-            yield pd.DataFrame({"shard": [shard], "stem": [stem], "n_documents": [documents],
-                                "n_tokens": [total]})
+            yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([stem]), pa.array([documents]),
+                                   pa.array([total])], names=["shard", "stem", "n_documents", "n_tokens"])
     return write
 
 
@@ -182,7 +186,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     files.create_dir(root, recursive=True)
     ordered = (docs.select(F.col("doc_id").cast("bigint"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    return written(ordered.mapInPandas(_write_shard(folder, encoder, end_id, length), SHARD), "token-shards")
+    return written(ordered.mapInArrow(_write_shard(folder, encoder, end_id, length), SHARD), "token-shards")
 
 
 def _read_shard(folder: str):
