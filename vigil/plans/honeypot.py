@@ -5,7 +5,7 @@ Every public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import bursts, rankings, sketches
@@ -59,14 +59,18 @@ def honeypot_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_sessions(connection_log_trim(spark, data_dir))
 
 
+def epoch_micros(text: Column) -> Column:
+    """Epoch seconds with up to six decimals as microseconds; null for any other text."""
+    readable = text.rlike(r"\A[0-9]+(?:\.[0-9]{1,6})?\z")
+    return F.when(readable, (text.try_cast("decimal(24,6)") * 1_000_000).try_cast("bigint"))
+
+
 def source_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split connections of each source at gaps of ``gap_seconds`` or more.
 
     Rows without an address or a readable epoch time are left out.
     """
-    readable = F.col("ts").rlike(r"\A[0-9]+(?:\.[0-9]{1,6})?\z")
-    micros = F.when(readable, (F.col("ts").try_cast("decimal(24,6)") * 1_000_000).try_cast("bigint"))
-    rows = (df.select("source_ip", "destination_port", micros.alias("start"))
+    rows = (df.select("source_ip", "destination_port", epoch_micros(F.col("ts")).alias("start"))
             .where("source_ip IS NOT NULL AND start IS NOT NULL")
             .withColumn("reach", F.col("start") + F.lit(gap_seconds * 1_000_000 - 1)))
     found = bursts.merged_stretches(

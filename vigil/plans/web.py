@@ -231,6 +231,61 @@ def threat_report_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def threat_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that each labelling rule flags, those it flags alone, and their clients.
+
+    Counting per rule and client first keeps the distinct clients out of any single task.
+    """
+    rules = [(flag, label) for label, flags in labels.LABEL_RULES.items() for flag in flags]
+    raised = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(flag)) for flag, _ in rules]))
+    per_client = (labelled_requests(spark, data_dir).select("actual_ip", raised.alias("raised"))
+                  .select("actual_ip", "raised", F.explode("raised").alias("flag"))
+                  .groupBy("flag", "actual_ip")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("raised") == 1).alias("sole")))
+    counts = per_client.groupBy("flag").agg(
+        F.sum("n").alias("requests"), F.sum("sole").alias("sole_requests"), F.count("actual_ip").alias("clients"))
+    return (spark.createDataFrame(rules, "flag string, label string").join(counts, "flag", "left")
+            .na.fill(0, ["requests", "sole_requests", "clients"]))
+
+
+def report_by_rules(df: DataFrame, rules: list[tuple[str, str, str, str]], *,
+                    window_seconds: int = bursts.DEFAULT_WINDOW_SECONDS,
+                    threshold: int = bursts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Requests that the caller's own rules or the flood rule flag, with flags and labels.
+
+    ``rules`` are (flag, column, pattern, label). A flag is true where the regular expression occurs
+    in the column, in any case. Of rules with the same flag the first counts. ``df`` is the loaded log
+    with a URL; ``ddos_flag`` marks all requests of clients that reach ``threshold`` in the window.
+    """
+    flags, label_rules = {}, {"DDOS": ["ddos_flag"]}
+    for flag, column, pattern, label in rules:
+        if flag == "ddos_flag":
+            raise ValueError("ddos_flag is the name of the flood rule")
+        if flag not in flags:
+            flags[flag] = F.coalesce(F.col(column).rlike(f"(?iu){pattern}"), F.lit(False))
+            label_rules.setdefault(label, []).append(flag)
+    timed = df.select("actual_ip", parse_event_time(F.col("timestamp")).alias("event_time"))
+    flooding = bursts.offender_keys(
+        timed, "actual_ip", "event_time", window_seconds=window_seconds, threshold=threshold,
+        bucket_seconds=max(window_seconds, bursts.DEFAULT_BUCKET_SECONDS))
+    flagged = bursts.flag_offenders(
+        df.select("ident", "actual_ip", *[value.alias(flag) for flag, value in flags.items()]),
+        flooding, "actual_ip")
+    return labels.keep_labelled(labels.with_labels(flagged, label_rules)).select(
+        "ident", *flags, "ddos_flag", "threats_detected_label")
+
+
+SCANNER_RULES = [("scanner", "User_Agent", "scanbot|sqlprobe", "SCAN"),
+                 ("odd_file", "filename", "union|drop|0x", "FILE"),
+                 ("scanner", "request_url", "admin", "ADMIN")]
+
+
+def threat_report_own_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of scanners, for odd files, or from clients with 60 requests in five minutes."""
+    return report_by_rules(requests_with_url(spark, data_dir), SCANNER_RULES,
+                           window_seconds=300, threshold=60)
+
+
 def ddos_offender_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times during which a client sends 50 requests within 60 seconds, with the peak."""
     df = requests_with_url(spark, data_dir)
