@@ -8,8 +8,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 import brute
+from vigil.sources import documents as docs
 from vigil.sources.logs import read_tsv_log
 from vigil.sources.sinks import write_report_csv
 
@@ -53,7 +55,6 @@ def test_text_files_decode_like_python_replace(spark):
 
 def test_folder_of_files_is_discovered_like_the_table(spark):
     import io
-    import zipfile
 
     from vigil.sources import documents as docs
 
@@ -86,3 +87,26 @@ def test_folder_of_files_is_discovered_like_the_table(spark):
     contents = {r.path.rsplit("/", 1)[-1]: bytes(r.content) for r in files.collect()}
     assert docs.docx_text(contents["a_b.docx"]) == "First\nSecond & last"
     assert docs.pdf_text(contents["c.pdf"]) == "one\ntwothree)"
+
+
+def pdf_of(content: bytes, head: bytes = b"") -> bytes:
+    """A made-up PDF with one page whose content comes in two parts."""
+    return (b"%PDF-1.4\n1 0 obj\n<< /Type /Pages /Kids [2 0 R] /Count 1 >>\nendobj\n"
+            b"2 0 obj\n<< /Type /Page /Contents [3 0 R 4 0 R] >>\nendobj\n"
+            b"3 0 obj\n<< /Length 9 " + head + b">>\nstream\n" + content + b"\nendstream\nendobj\n"
+            b"4 0 obj\n<< /Length 9 >>\nstream\n(end) Tj\nendstream\nendobj\n")
+
+
+@pytest.mark.parametrize("content, text", [
+    (b"BT /F1 12 Tf <48656C 6C6F> Tj ET", "Hello"), (b"(a (b) c) Tj", "a (b) c"),
+    (b"[(x]y) -20 <7A> (\\(w)] TJ", "x]yz(w"), (b"(50% off) Tj % (no) Tj", "50% off"),
+    (b"[] TJ", ""), (b"(two \\\nparts) '", "two parts")])
+def test_pdf_text_operators(content, text):
+    assert docs.pdf_text(pdf_of(content)) == text + "\nend"
+
+
+@pytest.mark.parametrize("content, head", [
+    (b"(never closed Tj", b""), (b"12 Tj", b""), (b"(x) Tj", b"/Filter /LZWDecode ")])
+def test_unreadable_pdf_text_is_an_error(content, head):
+    with pytest.raises(ValueError):
+        docs.pdf_text(pdf_of(content, head))

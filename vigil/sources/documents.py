@@ -94,10 +94,12 @@ def docx_text(data: bytes) -> str:
 
 _OBJ = re.compile(rb"(\d+)\s+0\s+obj(.*?)endobj", re.S)
 _STREAM = re.compile(rb"stream\r?\n(.*?)\r?\nendstream", re.S)
-_TEXT_OP = re.compile(rb"\((?:\\.|[^\\)])*\)\s*(?:Tj|'|\")|\[(?:[^\]]*)\]\s*TJ", re.S)
-_LITERAL = re.compile(rb"\((?:\\.|[^\\)])*\)", re.S)
+_REFERENCE = re.compile(rb"(\d+)\s+0\s+R")
+# Comment, start of a literal string, hex string, dictionary or array mark, or any other word.
+_TOKEN = re.compile(rb"%[^\r\n]*|\(|<[0-9A-Fa-f\s]*>|<<|>>|[\[\]]|[^\s()<>\[\]%]+")
+_BRACKET = re.compile(rb"\\.|[()]", re.S)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f",
-            b"(": b"(", b")": b")", b"\\": b"\\"}
+            b"(": b"(", b")": b")", b"\\": b"\\", b"\n": b""}
 
 
 def _unescape_literal(raw: bytes) -> str:
@@ -120,23 +122,61 @@ def _unescape_literal(raw: bytes) -> str:
     return out.decode("latin-1")
 
 
+def _literal_end(stream: bytes, start: int) -> int:
+    """Where the literal string that opens at ``start`` ends, with the brackets inside it."""
+    depth = 0
+    for mark in _BRACKET.finditer(stream, start):
+        depth += {b"(": 1, b")": -1}.get(mark.group(), 0)
+        if not depth:
+            return mark.end()
+    raise ValueError("text string without an end")
+
+
+def _shown_lines(stream: bytes) -> list[str]:
+    """The text of each text-showing operator (``Tj``, ``TJ``, ``'`` and ``"``) of a page."""
+    lines, strings, at = [], [], 0
+    while token := _TOKEN.search(stream, at):
+        word, at = token.group(), token.end()
+        if word == b"(":
+            at = _literal_end(stream, token.start())
+            strings.append(_unescape_literal(stream[token.start():at]))
+        elif word[:1] == b"<" and word != b"<<":
+            digits = b"".join(word[1:-1].split())
+            strings.append(bytes.fromhex((digits + b"0" * (len(digits) % 2)).decode()).decode("latin-1"))
+        elif word in (b"Tj", b"TJ", b"'", b'"'):
+            if not strings and word != b"TJ":
+                raise ValueError("text operator without a string")
+            lines.append("".join(strings))
+            strings = []
+        elif word[:1].isalpha():
+            strings = []
+    return lines
+
+
 def simple_pdf_pages(data: bytes) -> list[str]:
-    """Page texts of a PDF whose pages draw literal strings (uncompressed or Flate).
+    """Page texts of a PDF with one-byte fonts and plain or Flate-compressed pages.
 
     Each text-showing operator gives one line. Pages follow the order of the page tree
-    (``/Kids``), falling back to file order. Raises on files without pages.
+    (``/Kids``), falling back to file order. Raises on files without pages and
+    on pages that cannot be read whole.
     """
     if not data.startswith(b"%PDF"):
         raise ValueError("not a PDF file")
+    if re.search(rb"/Encoding\s*/Identity-[HV]", data):
+        raise ValueError("fonts with glyph numbers in place of characters")
     objects = {int(m.group(1)): m.group(2) for m in _OBJ.finditer(data)}
 
     def stream_of(num: int) -> bytes:
         body = objects.get(num, b"")
         m = _STREAM.search(body)
         if not m:
-            return b""
-        raw = m.group(1)
-        return zlib.decompress(raw) if b"/FlateDecode" in body else raw
+            raise ValueError(f"page content {num} is missing")
+        head = body[:m.start()]
+        if b"/Filter" not in head:
+            return m.group(1)
+        if re.findall(rb"/\w+Decode\b", head) != [b"/FlateDecode"]:
+            raise ValueError(f"page content {num} has an unknown compression")
+        return zlib.decompress(m.group(1))
 
     def page_order() -> list[int]:
         pages = [n for n, b in objects.items() if re.search(rb"/Type\s*/Pages\b", b)]
@@ -150,11 +190,9 @@ def simple_pdf_pages(data: bytes) -> list[str]:
 
     texts = []
     for page in page_order():
-        contents = re.search(rb"/Contents\s+(\d+)\s+0\s+R", objects[page])
-        stream = stream_of(int(contents.group(1))) if contents else b""
-        lines = ["".join(_unescape_literal(s) for s in _LITERAL.findall(op.group()))
-                 for op in _TEXT_OP.finditer(stream)]
-        texts.append("\n".join(lines))
+        contents = re.search(rb"/Contents\s*(\[[^\]]*\]|\d+\s+0\s+R)", objects[page])
+        parts = _REFERENCE.findall(contents.group(1)) if contents else []
+        texts.append("\n".join(_shown_lines(b"\n".join(stream_of(int(part)) for part in parts))))
     if not texts:
         raise ValueError("no pages found")
     return texts
