@@ -55,8 +55,7 @@ def test_text_files_decode_like_python_replace(spark):
 
 def test_folder_of_files_is_discovered_like_the_table(spark):
     import io
-
-    from vigil.sources import documents as docs
+    import zipfile
 
     # made-up stored files: a text file, a Word file, a PDF, and one that is not a document
     folder = tempfile.mkdtemp(prefix="vigil-files-")

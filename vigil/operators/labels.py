@@ -52,19 +52,23 @@ def with_labels(df: DataFrame, label_rules: dict[str, list[str]] | None = None,
               .drop("_labels"))
 
 
-def keep_labelled(df: DataFrame) -> DataFrame:
-    """Only the requests with a label.
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Only the rows where ``condition``, on costly computed columns, holds.
 
     Written as an explode of a zero-or-one-element array rather than a ``where``: a plain
-    filter on the label is pushed below the detector projections, which copies every
+    filter is pushed below the projections that compute its columns, which copies every
     detector expression into the filter and evaluates each twice per row. A generator's
     output cannot be pushed down, so the detectors run once.
     """
-    keep = F.when(F.col("threats_detected") == 1, F.array(F.lit(True))).otherwise(
-        F.array().cast("array<boolean>"))
+    keep = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
     return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
 
 
+def keep_labelled(df: DataFrame) -> DataFrame:
+    """Only the requests with a label."""
+    return keep_where(df, F.col("threats_detected") == 1)
+
+
 def explode_labels(df: DataFrame) -> DataFrame:
     """One row per (request, distinct label) for labelled requests."""
     labels = F.when(F.col("threats_detected") == 1, F.array_distinct(

@@ -385,7 +385,7 @@ def sqli_evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with SQL injection evidence: client, URL and the attack types found."""
     df = request_log_load(spark, data_dir).select(
         "ident", "actual_ip", "request_url", *evidence.EVIDENCE_FIELDS)
-    return (evidence.flag_sources(df).where(F.col("sqli_flag_source").isNotNull())
+    return (labels.keep_where(evidence.flag_sources(df), F.col("sqli_flag_source").isNotNull())
             .select("ident", "actual_ip", "request_url", "sqli_flag_source"))
 
 
