@@ -118,8 +118,8 @@ def test_bad_host_is_rejected_and_small_host_is_not(spark):
     assert kept == {("good", 30): True, ("good", 1): False, ("bad", 1): False, ("bad", 30): False}
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
-def test_near_duplicates(docs, empty, texts, width, percent):
+def assert_same_groups(docs, texts, width, percent):
+    """Compare the groups of ``docs`` with those found by comparing all pairs of ``texts``."""
     sets = []
     for text in texts:
         found = [word.encode().lower() for word in words(text)]
@@ -130,6 +130,25 @@ def test_near_duplicates(docs, empty, texts, width, percent):
     rows = near_duplicates.near_duplicates(docs, width, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(x), truth[i], truth[i] == i) for i, x in enumerate(sets)}
+    return truth
+
+
+def test_pairs_within_a_large_group_of_similar_texts(spark):
+    """Every text shares most of one passage with all others, but only two at a time are near copies."""
+    rng, texts = random.Random(8), []
+    passage = [f"p{i}" for i in range(300)]
+    for pair in range(60):
+        start = rng.randrange(270)
+        text = passage[:start] + [f"own{pair}x{i}" for i in range(25)] + passage[start + 25 :]
+        texts += [" ".join(text), " ".join(text[:-3] + [f"end{pair}"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    groups = assert_same_groups(docs, texts, 3, 85)
+    assert len(set(groups.values())) > 40
+
+
+@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
+def test_near_duplicates(docs, empty, texts, width, percent):
+    assert_same_groups(docs, texts, width, percent)
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 

@@ -6,12 +6,14 @@
    similarity agree in at least ``matches`` coordinates with near certainty, so they must share
    a list even if each keeps only its ``coordinates - matches + 1`` rarest ones. Frequent
    values, which long shared passages and common words cause, are skipped this way.
-3. In a list of at most ``ALL_PAIRS`` classes, all are paired. In a longer one, each is paired with
-   the most typical member, so that a list of thousands of variants of one text gives rows in
-   proportion to its length. Variants link through the typical one, and through the short lists
-   of what two of them have in common beyond it.
+3. In a list of at most ``ALL_PAIRS`` classes, all are paired. In a longer one, each is first paired
+   with the most typical member, so that a list of thousands of variants of one text gives rows in
+   proportion to its length.
 4. Pairs that agree in at least ``matches`` coordinates are confirmed on the full sets, and the
    links are joined to connected components.
+5. Long lists whose members are still in several components are settled exactly: their members get
+   a signature of ``FINE`` coordinates, which separates sets just below the wanted similarity
+   from those above it, and all pairs between components that share one of its lists are tested.
 """
 
 from __future__ import annotations
@@ -29,15 +31,16 @@ from vigil.llm.shingles import WordHashes, shingle_set
 from vigil.session import written
 
 COORDINATES = 64
+FINE = 512
 ALL_PAIRS = 32
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * 2 + 1
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, FINE, dtype=np.uint64) * 2 + 1
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """The least 32-bit hash of a set under each of the hash functions."""
-    least = np.full(COORDINATES, 2**32 - 1, np.uint64)
-    for start in range(0, len(shingles), 4096):
-        part = (shingles[start : start + 4096, None] * _FACTORS) >> np.uint64(32)
+    least = np.full(coordinates, 2**32 - 1, np.uint64)
+    for start in range(0, len(shingles), 1024):
+        part = (shingles[start : start + 1024, None] * _FACTORS[:coordinates]) >> np.uint64(32)
         least = np.minimum(least, part.min(axis=0))
     return least.astype(np.uint32).view(np.int32)
 
@@ -54,6 +57,15 @@ def _sketches(width: int):
     return sketch
 
 
+def _fine_signatures(width: int):
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "signature": [
+                signature(shingle_set(hashes.of(text), width), FINE) for text in batch["text"]]})
+    return sketch
+
+
 def _shingles(width: int):
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -65,10 +77,17 @@ def _shingles(width: int):
     return shingles
 
 
-def candidate_pairs(classes: DataFrame, matches: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of classes that agree in at least ``matches`` coordinates.
+def least_matches(coordinates: int, percent: int) -> int:
+    """Equal coordinates of two sets of that similarity, less five standard deviations."""
+    share = percent / 100
+    return max(1, int(coordinates * share - 5 * (coordinates * share * (1 - share)) ** 0.5))
+
+
+def rare_postings(classes: DataFrame, coordinates: int, matches: int) -> DataFrame:
+    """``doc_id``, ``list``, ``length`` and ``typical``: each class under its rarest coordinates.
 
-    ``classes`` has ``doc_id`` and ``signature``.
+    ``classes`` has ``doc_id`` and a ``signature`` of ``coordinates`` values. Classes that agree in at least ``matches``
+    coordinates share a list. ``typical`` is larger for classes with more frequent values.
     """
     postings = classes.select("doc_id", F.posexplode("signature").alias("place", "value")).select(
         "doc_id", F.expr("shiftleft(CAST(place AS BIGINT), 32) | (value & 4294967295)").alias("list"))
@@ -76,18 +95,55 @@ def candidate_pairs(classes: DataFrame, matches: int) -> DataFrame:
     own = Window.partitionBy("doc_id")
     shared = (postings.join(lengths, "list")
               .withColumn("typical", F.sum(F.log("length")).over(own))
-              .withColumn("alone", COORDINATES - F.count("*").over(own))
+              .withColumn("alone", coordinates - F.count("*").over(own))
               .withColumn("rank", F.row_number().over(own.orderBy("length", "list"))))
-    rarest = written(shared.where(F.col("alone") + F.col("rank") <= COORDINATES - matches + 1)
-                     .select("doc_id", "list", "length", "typical"), "near-duplicates-postings")
-    heads = rarest.groupBy("list").agg(F.max_by(
+    return shared.where(F.col("alone") + F.col("rank") <= coordinates - matches + 1).select(
+        "doc_id", "list", "length", "typical")
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("a", "b").where("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def first_pairs(postings: DataFrame) -> DataFrame:
+    """Pairs of short lists, and each member of a list with the most typical one."""
+    heads = postings.groupBy("list").agg(F.max_by(
         "doc_id", F.struct("typical", -F.col("doc_id"))).alias("head"))
-    to_head = rarest.join(heads, "list").select("doc_id", "head")
-    short = rarest.where(F.col("length") <= ALL_PAIRS).select("list", "doc_id")
+    to_head = postings.join(heads, "list").select("doc_id", "head")
+    short = postings.where(F.col("length") <= ALL_PAIRS).select("list", "doc_id")
     among = (short.alias("x").join(short.alias("y"), "list")
              .where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id"))
-    pairs = to_head.union(among).toDF("a", "b").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _distinct_pairs(to_head.union(among))
+
+
+def with_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """``list``, ``doc_id``, ``group`` and the ``largest`` group of the list, for lists with several.
+
+    ``groups`` has ``node`` and ``component``; a class that is not in it is a group of its own.
+    """
+    members = written(postings.join(groups, F.expr("doc_id = node"), "left")
+                      .select("list", "doc_id", F.coalesce("component", "doc_id").alias("group")),
+                      "near-duplicates-members")
+    mixed = (members.groupBy("list", "group").agg(F.count("*").alias("size")).groupBy("list")
+             .agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    return members.join(mixed, "list")
+
+
+def pairs_between_groups(members: DataFrame) -> DataFrame:
+    """All pairs of a list whose ends lie in different groups.
+
+    The largest group needs no pairs within itself, so a list costs its length times the number
+    of its members outside that group.
+    """
+    outside = members.where("group <> largest")
+    return _distinct_pairs(outside.alias("x").join(members.alias("y"), "list")
+                           .where("x.group <> y.group").select("x.doc_id", "y.doc_id"))
+
+
+def agreeing(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
+    """The pairs whose signatures agree in at least ``matches`` coordinates."""
     same = F.expr("aggregate(zip_with(x.signature, y.signature, (p, q) -> int(p = q)), 0, "
                   "(total, p) -> total + p)")
     return (pairs.join(classes.alias("x"), F.expr("a = x.doc_id"))
@@ -108,6 +164,21 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
             .where(100 * common >= percent * union).select("a", "b"))
 
 
+def links_of_long_lists(postings: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
+                        percent: int) -> DataFrame:
+    """Confirmed links between ``groups`` that share a list of more than ``ALL_PAIRS`` classes."""
+    unsettled = written(with_groups(postings.where(F.col("length") > ALL_PAIRS), groups)
+                        .select("doc_id").distinct(), "near-duplicates-unsettled")
+    fine = written(docs.join(unsettled, "doc_id", "left_semi")
+                   .mapInPandas(_fine_signatures(width), "doc_id bigint, signature array<int>")
+                   .dropDuplicates(["doc_id"]), "near-duplicates-fine")
+    matches = least_matches(FINE, percent)
+    members = written(with_groups(rare_postings(fine, FINE, matches), groups), "near-duplicates-lists")
+    pairs = agreeing(pairs_between_groups(members), fine, matches)
+    return written(confirmed_links(written(pairs, "near-duplicates-pairs"), docs, width, percent),
+                   "near-duplicates-links")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Component of every document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -124,11 +195,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = written(sketches.where("doc_id IS NOT NULL AND set_hash IS NOT NULL").groupBy("set_hash")
                       .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
                       "near-duplicates-classes")
-    # Five standard deviations of the number of equal coordinates below its mean.
-    share = percent / 100
-    matches = max(1, int(COORDINATES * share - 5 * (COORDINATES * share * (1 - share)) ** 0.5))
-    pairs = written(candidate_pairs(classes, matches), "near-duplicates-pairs")
+    matches = least_matches(COORDINATES, percent)
+    postings = written(rare_postings(classes, COORDINATES, matches), "near-duplicates-postings")
+    pairs = written(agreeing(first_pairs(postings), classes, matches), "near-duplicates-pairs")
     links = connected_components(confirmed_links(pairs, docs, width, percent))
+    more = links_of_long_lists(postings, links, docs, width, percent)
+    if not more.isEmpty():
+        links = connected_components(links.toDF("a", "b").union(more))
     members = (classes.select("set_hash", F.col("doc_id").alias("class"))
                .join(links, F.expr("class = node"), "left")
                .select("set_hash", F.coalesce("component", "class").alias("component")))
