@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vigil.functions.dates import parse_access_time, parse_event_time
 from vigil.plans.honeypot import CONNECTION_COLUMNS, epoch_micros
 from vigil.plans.web import LOG_COLUMNS
-from vigil.session import small_side, work_dir, written
+from vigil.session import small_side, written
 from vigil.sources.logs import (ACCESS_LOG_PATTERN, drop_file_trailer, map_null_tokens,
                                 parse_access_log, read_tsv_log)
 
