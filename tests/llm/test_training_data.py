@@ -216,6 +216,14 @@ def test_language_model(docs, empty, texts):
     assert language_model.score_documents(empty, held).count() == 0
 
 
+def test_language_model_learns_from_every_training_document(spark):
+    """Copies of one text are learned from, whatever the text is."""
+    text = " ".join(f"o{i % 12}" for i in range(120))
+    same = spark.createDataFrame([(i, text) for i in range(160)], "doc_id bigint, text string")
+    rows = language_model.score_documents(same, F.col("doc_id") < 10).collect()
+    assert all(r.score > 0.8 * r.base_score for r in rows)
+
+
 def test_language_model_learns_order_and_sums_to_one():
     rng = np.random.default_rng(0)
     model = language_model.RecurrentModel(np.arange(12, dtype=np.uint64), np.full(12, 100.0), 5.0)

@@ -255,11 +255,11 @@ def _sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train_model(docs: DataFrame, counts: DataFrame, vocabulary: int = 2**18, rounds: int = 2,
-                share_of_docs: float = 1 / 20, rate: float = 0.2) -> tuple[RecurrentModel, dict]:
+                rate: float = 0.2) -> tuple[RecurrentModel, dict]:
     """The model, and ``words`` (all training words) and ``distinct`` (how many differ).
 
     ``counts`` holds ``word`` and ``n`` over all training documents. The weights are fitted to
-    ``share_of_docs`` of them, chosen by a hash of the text, in every partition.
+    every document once. A hash of id and text deals them over the rounds, copies of a text too.
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("words"), F.count("*").alias("distinct")).first()
     top = counts.where("word <> 0").orderBy(F.desc("n"), "word").limit(vocabulary).toPandas()
@@ -270,10 +270,9 @@ def train_model(docs: DataFrame, counts: DataFrame, vocabulary: int = 2**18, rou
     words, n = words[order], n[order]
     rare = total["words"] - n.sum() + max(0, total["distinct"] - len(words))
     model = RecurrentModel(words, n, float(rare))
-    part = F.pmod(F.xxhash64("text"), F.lit(10_000))
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
     for i in range(rounds):
-        low, high = (round(10_000 * share_of_docs * k / rounds) for k in (i, i + 1))
-        sums = (docs.where((part >= low) & (part < high)).select("text")
+        sums = (docs.where(part == i).select("text")
                 .mapInPandas(_train(share(docs.sparkSession, model), rate), "words bigint, weights binary")
                 .repartition(4).mapInPandas(_sum, "words bigint, weights binary").collect())
         if sums:
