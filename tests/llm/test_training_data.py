@@ -202,6 +202,14 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_page_text_around_an_advert():
+    """A short heading and a short last paragraph stay, whatever stands between them and the text."""
+    long = "word " * 40
+    page = f"""<article><h1>Heading</h1><div class="share">Share this</div><p>{long}</p><div class="ad">Buy</div>
+      <p>Last.</p><aside><article>Other story</article></aside><p>End.</p></article><p>Imprint</p>"""
+    assert html_text.main_text(page).split("\n\n") == ["Heading", long.strip(), "Last.", "End."]
+
+
 def test_language_model(docs, empty, texts):
     held = F.col("doc_id") % 5 == 0
     rows = language_model.score_documents(docs, held).collect()

@@ -37,16 +37,17 @@ _ASIDE_LABEL = re.compile(
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The blocks of a page as (text, whether it can be main text), in order.
 
-    An empty line that is not main text stands at either end of an article.
+    An empty line that is not main text stands at either end of an article. What is set aside within
+    an article gives no line, so that the text before and after it stays together.
     """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
-    linked, aside, depth, in_link, in_article, at = 0, "", 0, False, 0, 0
+    linked, aside, depth, in_link, in_article, around, at = 0, "", 0, False, 0, 0, 0
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
+        if text and not (aside and around):
             lines.append((text, not aside and (in_article > 0 or 2 * linked < sum(map(len, parts)))))
         parts, linked = [], 0
 
@@ -66,14 +67,17 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         if name in _BLOCKS:
             close()
         if name in ("article", "main"):
-            lines.append(("", False))
             in_article = max(0, in_article + (-1 if closing else 1))
+            if in_article < around:  # the article ends, and with it all that it holds
+                aside, around = "", 0
+            if not (aside and around):
+                lines.append(("", False))
         if aside:
             if name == aside:
                 depth += -1 if closing else 1
                 if not depth:
                     close()
-                    aside = ""
+                    aside, around = "", 0
         elif not closing and name not in _VOID and name not in ("html", "body"):
             labels = " ".join(x[1] for x in _LABEL.finditer(token[3]))
             if (name in _ASIDE or name == "header" and not in_article
@@ -81,7 +85,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 close()
                 # Without an end tag, only the element's own text is set aside.
                 if re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at):
-                    aside, depth = name, 1
+                    aside, depth, around = name, 1, in_article
     parts.append(page[at:])
     close()
     return lines
