@@ -210,6 +210,17 @@ def test_page_text_around_an_advert():
     assert html_text.main_text(page).split("\n\n") == ["Heading", long.strip(), "Last.", "End."]
 
 
+def test_page_text_in_labelled_wrappers():
+    """Names that only contain a word such as sidebar, and wrappers of an article, lose no text."""
+    long = "word " * 40
+    for wrapper in ("layout has-sidebar", "sidebar", "social"):
+        page = f"""<div class="{wrapper}"><article class="post comments-open"><header class="entry-header"><h1>Heading</h1>
+          </header><p>{long}</p><div class="ad-box">Buy</div></article>
+          <div id="comments"><article class="comment">{long}</article></div></div>"""
+        assert html_text.main_text(page).split("\n\n") == ["Heading", long.strip()]
+    assert html_text.main_text(f'<div class="post no-sidebar"><p>{long}</p></div>') == long.strip()
+
+
 def test_language_model(docs, empty, texts):
     held = F.col("doc_id") % 5 == 0
     rows = language_model.score_documents(docs, held).collect()

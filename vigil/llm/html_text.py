@@ -28,21 +28,42 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ASIDE = frozenset("aside button dialog footer form menu nav select".split())
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Whole names only: "has-sidebar" or "comments-open" describe an element that holds other things too.
+_PLACE, _PART = r"(?:(?:site|page|main|top|inline)[-_])?", (
+    r"(?:[-_](?:area|banner|bar|block|box|buttons?|container|links|list|menu|notice|section|slot|unit|\d+))?")
 _ASIDE_LABEL = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
-    r"menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])", re.I)
+    rf"(?<!\S){_PLACE}(?:ads?|advert|adverts|advertisements?|advertising|banner|breadcrumbs?|comments?|consent|cookies?|"
+    r"disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
+    rf"social|sponsor|sponsors|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search){_PART}(?!\S)", re.I)
+_HEADER_LABEL = re.compile(rf"(?<!\S){_PLACE}(?:header|masthead){_PART}(?!\S)", re.I)
+_AFTER_LABEL = re.compile(r"(?<!\S)(?:comments?|disqus|related|replies)(?:[-_](?:area|list|section))?(?!\S)", re.I)
+
+
+def _holds_article(page: str, name: str, at: int) -> bool:
+    """Whether an article begins within the element ``name`` whose start tag ends at ``at``."""
+    depth = 1
+    for token in _TOKEN.finditer(page, at):
+        found, closing = (token[2] or "").lower(), token[0][1] == "/"
+        if found == "article" and not closing:
+            return True
+        if found == name:
+            depth += -1 if closing else 1
+            if not depth:
+                break
+    return False
 
 
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The blocks of a page as (text, whether it can be main text), in order.
 
     An empty line that is not main text stands at either end of an article. What is set aside within
-    an article gives no line, so that the text before and after it stays together.
+    an article gives no line, so that the text before and after it stays together. An element that
+    holds an article is not set aside, except for comments and further stories after the first article.
     """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     linked, aside, depth, in_link, in_article, around, at = 0, "", 0, False, 0, 0, 0
+    any_article = False
 
     def close() -> None:
         nonlocal parts, linked
@@ -78,10 +99,14 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 if not depth:
                     close()
                     aside, around = "", 0
-        elif not closing and name not in _VOID and name not in ("html", "body"):
-            labels = " ".join(x[1] for x in _LABEL.finditer(token[3]))
-            if (name in _ASIDE or name == "header" and not in_article
-                    or labels and _ASIDE_LABEL.search(labels) and name != "main"):
+        elif name == "article":
+            any_article = True
+        elif not closing and name not in _VOID and name not in ("html", "body", "main"):
+            labels = " ".join(x[1].strip("\"'") for x in _LABEL.finditer(token[3]))
+            if ((name in _ASIDE or _ASIDE_LABEL.search(labels)
+                 or not in_article and (name == "header" or _HEADER_LABEL.search(labels)))
+                    and (any_article and (name in ("aside", "footer", "nav") or _AFTER_LABEL.search(labels))
+                         or not _holds_article(page, name, at))):
                 close()
                 # Without an end tag, only the element's own text is set aside.
                 if re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at):
