@@ -163,8 +163,9 @@ def test_line_dedup(docs, empty, texts):
         kept = []
         for line in (text or "").split("\n"):
             found = line_dedup.line_words(line)
-            repeated = len(found) >= 8 and any(near(found, other) for other in seen)
-            if len(found) >= 8:
+            repeated = found in seen or len(found) >= 8 and any(
+                near(found, other) for other in seen if len(other) >= 8)
+            if found:
                 seen.append(found)
             if not repeated:
                 kept.append(line)
@@ -174,6 +175,14 @@ def test_line_dedup(docs, empty, texts):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    docs = spark.createDataFrame([(0, "All rights reserved.\n\nOne"), (1, "Two\n\nall  rights reserved."),
+                                  (2, "All rights waived.\none")], "doc_id bigint, text string")
+    found = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.dropped_lines) for r in found] == [
+        ("All rights reserved.\n\nOne", 0), ("Two\n", 1), ("All rights waived.", 1)]
+
+
 def test_url_verdicts_reach_aliases(spark):
     pages = spark.createDataFrame([
         (0, "https://www.C.net", "x"), (1, "http://b.com/de/1", "x"), (2, "http://d.net/q/?a=1", "x"),

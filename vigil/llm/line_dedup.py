@@ -59,9 +59,10 @@ def _keys(least_words: int):
                 for doc_id, text in batch.iloc[start : start + 1024][["doc_id", "text"]].itertuples(index=False):
                     for number, line in enumerate((text or "").split("\n")):
                         words = line_words(line)
-                        if len(words) >= least_words:
+                        if words:
                             key = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
-                            rows.append((doc_id, number, key, half_keys(words)))
+                            halves = half_keys(words) if len(words) >= least_words else []
+                            rows.append((doc_id, number, key, halves))
                 yield pd.DataFrame(rows, columns=["doc_id", "line", "key", "halves"])
     return keys
 
@@ -82,8 +83,9 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of all lines that repeat an earlier one.
 
     Earlier means a smaller ``doc_id``, or a smaller line number in the same document. Lines with
-    fewer than ``least_words`` words are left alone: short ones agree by chance. ``docs`` needs
-    ``text`` and a ``doc_id`` that is set and unique; rows without an id are ignored.
+    fewer than ``least_words`` words repeat only an equal line: short ones come within one word of
+    each other by chance. Lines without words never repeat. ``docs`` needs ``text`` and a ``doc_id``
+    that is set and unique; rows without an id are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
