@@ -311,6 +311,19 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_added_tokens_keep_their_id(texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        tool = token_files.WordEncoder(file.read())
+    some = ["One text.<|endoftext|>Another  text", "<|endoftext|>", "a <|endoftext|> b\n"] + [x or "" for x in texts]
+    found = [np.frombuffer(ids, tool.dtype).tolist() for ids in tool.encode(some)]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in some]
+    assert found[1] == [plain.token_to_id("<|endoftext|>")]
+
+
 def test_token_files(spark, docs, empty, texts):
     from tokenizers import Tokenizer
 
@@ -320,7 +333,6 @@ def test_token_files(spark, docs, empty, texts):
     rows = token_files.read_token_files(shards, folder, lambda part: part, (
         "shard int, doc_id bigint, start bigint, n_tokens bigint, ids array<bigint>")).collect()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     assert {r.doc_id: r.ids for r in rows} == {
         i: plain.encode(text or "", add_special_tokens=False).ids + [2] for i, text in enumerate(texts)}
     ordered = sorted(rows, key=lambda r: (r.shard, r.start))

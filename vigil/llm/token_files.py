@@ -43,7 +43,8 @@ class WordEncoder:
     """Encodes whole texts with a byte-level tokenizer, remembering the ids of words it has met.
 
     Such tokenizers never join characters across a single space or line break between two words,
-    nor a letter with a mark after it, so a text may be cut there. Sent to the workers once, it
+    nor a letter with a mark after it, so a text may be cut there. Texts that hold one of the
+    tokenizer's added tokens, such as an end mark, are encoded whole. Sent to the workers once, it
     keeps its memory from task to task.
     """
 
@@ -66,7 +67,8 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(self.definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
         # Tokens that open a word after a space, and the line break, which stands alone.
@@ -116,6 +118,11 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian token ids of each text."""
+        whole = [self.added.search(text) is not None for text in texts]
+        others = iter(self._by_words([text for text, added in zip(texts, whole) if not added]))
+        return [self._ids(text) if added else next(others) for text, added in zip(texts, whole)]
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         cut = [[self._between_words.split(text)] if self._two_spaces.search(text)
                else [line.split(" ") for line in text.split("\n")] for text in texts]
         if sum(map(len, self.known.values())) > self.limit:
