@@ -101,7 +101,7 @@ def score_tokens(tokens: DataFrame, lexicon: DataFrame, keys: list[str]) -> Data
     """Mean polarity and subjectivity of lexicon hits per ``keys`` group.
 
     ``tokens`` has ``keys + (pos, surface)``. A hit is a lexicon term; an intensifier just
-    before it scales polarity and subjectivity by its intensity, and a negator before the
+    before it scales polarity and subjectivity by its intensity (if it has one), and a negator before the
     term (or before that intensifier) flips polarity to -0.5 times. Scores are clamped to
     [-1, 1] and [0, 1]. Groups without hits are absent (callers default them to 0.0).
     """
@@ -115,7 +115,7 @@ def score_tokens(tokens: DataFrame, lexicon: DataFrame, keys: list[str]) -> Data
     tagged = tagged.withColumns({"_pk": prev_kind, "_pi": prev_intensity, "_p2k": prev2_kind})
     hits = tagged.where(F.col("kind") == "term")
     boosted = F.col("_pk") == "intensifier"
-    m = F.when(boosted, F.col("_pi")).otherwise(F.lit(1.0))
+    m = F.when(boosted, F.coalesce("_pi", F.lit(1.0))).otherwise(F.lit(1.0))
     negated = F.coalesce(F.when(boosted, F.col("_p2k") == "negator")
                          .otherwise(F.col("_pk") == "negator"), F.lit(False))
     p = F.col("polarity") * m * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))

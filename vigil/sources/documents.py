@@ -15,6 +15,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -26,15 +27,24 @@ from vigil.functions.text import title_case
 DOCUMENT_EXTENSIONS = ["doc", "docx", "pdf", "txt"]
 
 
-def read_binary_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """Read a folder of files as ``(doc_id, path, modification_time, length, content)``.
+def read_binary_files(spark: SparkSession, paths: str | list[str], glob: str = "*", *,
+                      nested: bool = True) -> DataFrame:
+    """Read folders of files as ``(doc_id, path, modification_time, length, content)``.
 
-    ``doc_id`` is a stable 64-bit hash of the path, so re-reading gives the same ids.
+    ``doc_id`` is a stable 64-bit hash of the path, so re-reading gives the same ids. With
+    ``nested=False`` only files that lie directly in one of ``paths`` are read, none of sub-folders.
+    Spark's scan passes over empty files. They are added from the list of files that the driver holds
+    for the scan, without a modification time.
     """
     df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", True).load(path))
-    return df.select(F.xxhash64("path").alias("doc_id"), "path",
-                     F.col("modificationTime").alias("modification_time"), "length", "content")
+          .option("recursiveFileLookup", nested).load(paths))
+    listed = spark.createDataFrame([(re.sub(r"^file:/+", "file:/", unquote(file)),) for file in df.inputFiles()],
+                                   "path string")
+    empty = listed.join(df.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp"), F.lit(0).cast("long"), F.lit(b""))
+    return df.select("path", "modificationTime", "length", "content").union(empty).select(
+        F.xxhash64("path").alias("doc_id"), "path", F.col("modificationTime").alias("modification_time"),
+        "length", "content")
 
 
 def file_name(path: Column) -> Column:
@@ -42,6 +52,11 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
+def folder_of(path: Column) -> Column:
+    """The part of a path before the last ``/``."""
+    return F.regexp_extract(path, r"^(.*)/", 1)
+
+
 def title_from_file_name(name: Column) -> Column:
     """``a_b.pdf`` -> ``A B.Pdf``: underscores to spaces, ``.docx`` removed, title case."""
     return title_case(F.replace(F.replace(name, F.lit("_"), F.lit(" ")), F.lit(".docx"), F.lit("")))
