@@ -45,6 +45,18 @@ def ip_number(ip: Column) -> Column:
     return F.when(is_valid(ip), num)
 
 
+def network_text(first: Column, length: Column) -> Column:
+    """``a.b.c.d/n`` of a network from the number of its lowest address and its prefix length."""
+    octets = [F.shiftright(first, shift).bitwiseAND(255).cast("string") for shift in (24, 16, 8, 0)]
+    return F.concat(F.concat_ws(".", *octets), F.lit("/"), length.cast("string"))
+
+
+def prefix_length(network: Column) -> Column:
+    """Prefix length of ``a.b.c.d/n``, 0 to 32; null for any other text."""
+    length = F.regexp_extract(network, r"/([0-9]{1,2})\z", 1).try_cast("int")
+    return F.when(is_valid(F.substring_index(network, "/", 1)) & (length <= 32), length)
+
+
 def ip_class(number: Column) -> Column:
     """Class letter by first octet; ``Special`` for 127, ``N/A`` for 255 or invalid."""
     first = F.shiftright(number, 24)

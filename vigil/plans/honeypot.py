@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import bursts, rankings, sketches
+from vigil.functions.ipv4 import ip_number
 from vigil.functions.text import null_if_token_sql
+from vigil.operators import bursts, rankings, sketches
+from vigil.operators.networks import heavy_networks
 from vigil.sources.logs import drop_file_trailer, map_null_tokens, read_table
 
 CONNECTION_COLUMNS = ["log_file", "line_no", "ts", "source_ip", "source_port",
@@ -83,6 +85,13 @@ def source_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                         F.size("ports").cast("long").alias("distinct_ports"))
 
 
+def honeypot_heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks from /32 to /8 that bring a 500th of all connections beyond their reported parts."""
+    counts = (connection_log_trim(spark, data_dir).groupBy(ip_number(F.trim("source_ip")).alias("number"))
+              .agg(F.count(F.lit(1)).alias("events")).where("number IS NOT NULL"))
+    return heavy_networks(counts, parts=500)
+
+
 def approx_distinct_sources_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct source addresses per destination port."""
     return sketches.distinct_per_group(connection_log_trim(spark, data_dir), "destination_port",

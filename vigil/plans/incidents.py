@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.dates import parse_access_time, parse_event_time
-from vigil.operators import bursts
+from vigil.functions.ipv4 import ip_number
+from vigil.operators import bursts, labels
 from vigil.operators.addresses import with_ip_profile
-from vigil.operators.networks import covering_networks
+from vigil.operators.asof import latest_before
+from vigil.operators.networks import covering_networks, most_specific
 from vigil.plans import addresses, honeypot, web
+from vigil.session import written
 
 
 def attacker_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,39 @@ def cross_log_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(activity(honeypot.connection_log_trim(spark, data_dir),
                               web.labelled_requests(spark, data_dir),
                               addresses.access_log_ingest(spark, data_dir)))
+
+
+def network_abuse(spark: SparkSession, data_dir: str, networks: DataFrame) -> DataFrame:
+    """Attacks of both logs by the caller's networks: ``network, owner, addresses, connections, threat_requests``.
+
+    ``networks`` has ``network`` (``a.b.c.d/n``) and ``owner``. An attacker is a source of the honeypot or a
+    client with labelled requests, and counts for the smallest network that holds its address. Attackers
+    outside all networks share a row without network. Attacks are summed by address before networks are
+    looked up, so a busy attacker is one row.
+    """
+    threats = labels.keep_labelled(web.labelled_requests(spark, data_dir)).select("actual_ip")
+    attackers = (honeypot.connection_log_trim(spark, data_dir).select("source_ip", F.lit(1).alias("connection"))
+                 .union(threats.select("actual_ip", F.lit(0)))
+                 .groupBy(ip_number(F.trim("source_ip")).alias("number")).agg(
+                     F.sum("connection").alias("connections"), F.sum(1 - F.col("connection")).alias("threat_requests"))
+                 .where("number IS NOT NULL"))
+    attackers = written(attackers, "attackers")
+    return (attackers.join(most_specific(attackers, "number", networks), "number", "left")
+            .groupBy("held.network", "held.owner").agg(
+                F.count(F.lit(1)).alias("addresses"), F.sum("connections").alias("connections"),
+                F.sum("threat_requests").alias("threat_requests")))
+
+
+def honeypot_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each labelled request, the latest honeypot contact from its client's /16 network before it."""
+    contacts = (honeypot.connection_log_trim(spark, data_dir)
+                .select(F.shiftright(ip_number(F.trim("source_ip")), 16).alias("block"),
+                        F.timestamp_micros(honeypot.epoch_micros(F.col("ts"))).alias("event_time")))
+    attacks = labels.keep_labelled(web.labelled_requests(spark, data_dir)).select(
+        "ident", "actual_ip", parse_event_time(F.col("timestamp")).alias("event_time"),
+        F.shiftright(ip_number(F.trim("actual_ip")), 16).alias("block")).where(
+        "block IS NOT NULL AND event_time IS NOT NULL")
+    found = latest_before(attacks, contacts, "block", "event_time", "contact")
+    wait = F.unix_micros("event_time") - F.unix_micros("contact.event_time")
+    return found.select("ident", "actual_ip", "event_time", F.col("contact.event_time").alias("last_contact"),
+                        F.floor(wait / 1_000_000).alias("warning_seconds"))
