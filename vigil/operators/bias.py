@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.text import py_strip
 from vigil.operators.annotate import stop_words
 
 def _empty() -> Column:
@@ -231,3 +232,30 @@ def entity_sentiment(ents: DataFrame, sent: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("documents"),
                      F.avg("polarity").alias("mean_polarity"),
                      F.avg("title_polarity").alias("mean_title_polarity")))
+
+
+def outlet_of(text: Column) -> Column:
+    """What follows ``source:`` in the first line that begins with it, lower-cased; null without such a line."""
+    lines = F.transform(F.split(text, "\n"), py_strip)
+    source = F.get(F.filter(lines, lambda line: F.lower(F.left(line, F.lit(7))) == "source:"), F.lit(0))
+    return F.lower(py_strip(F.substr(source, F.lit(8))))
+
+
+def outlet_slant(articles: DataFrame, ents: DataFrame, scores: DataFrame,
+                 labels: tuple[str, ...] = ("PERSON", "ORG", "NORP")) -> DataFrame:
+    """Each outlet's tone towards each actor that it names, against that of all other outlets.
+
+    ``mean_polarity`` is over the outlet's articles that name the actor, ``other_mean_polarity`` over those of
+    the others (null if there are none). Articles without an outlet take no part. Articles are summed per
+    outlet and actor before outlets are compared.
+    """
+    outlets = articles.select("doc_id", outlet_of(F.col("text")).alias("outlet")).where("outlet <> ''")
+    actors = ents.where(F.col("label").isin(*labels)).select("doc_id", F.col("text").alias("actor")).distinct()
+    own = (outlets.join(actors, "doc_id").join(scores.select("doc_id", "polarity"), "doc_id")
+           .groupBy("outlet", "actor").agg(F.count(F.lit(1)).alias("documents"), F.sum("polarity").alias("total")))
+    everywhere = Window.partitionBy("actor")
+    others = F.sum("documents").over(everywhere) - F.col("documents")
+    rest = F.sum("total").over(everywhere) - F.col("total")
+    return own.select("outlet", "actor", "documents", (F.col("total") / F.col("documents")).alias("mean_polarity"),
+                      others.alias("other_documents"),
+                      F.when(others > 0, rest / F.greatest(others, F.lit(1))).alias("other_mean_polarity"))

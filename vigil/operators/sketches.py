@@ -32,6 +32,31 @@ def distinct_per_group(df: DataFrame, group_col: str, value_col: str,
               .groupBy(group_col).agg(distinct_estimate(value_col, lg_k).alias(out_col)))
 
 
+def daily_sketches(df: DataFrame, day_col: str, group_col: str, value_col: str,
+                   lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """One sketch of the distinct ``value_col`` per day and group, in the binary column ``sketch``.
+
+    Sketches of the same day may be added later: merged, they count each value once.
+    """
+    return df.groupBy(day_col, group_col).agg(F.hll_sketch_agg(value_col, lg_k).alias("sketch"))
+
+
+def distinct_over_days(daily: DataFrame, day_col: str, group_col: str, days: int,
+                       out_col: str = "distinct_values") -> DataFrame:
+    """Estimated distinct values per day and group over that day and the ``days - 1`` before it.
+
+    ``daily`` comes from :func:`daily_sketches`, from which alone the answer is made. Only days on which the
+    group has a sketch of its own give a row. Estimates are off by 0.8 % typically (for the default size)
+    and exact for small numbers.
+    """
+    period = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spread = daily.withColumn("later", period).groupBy(
+        F.date_add(day_col, F.col("later")).alias(day_col), group_col).agg(
+        F.hll_union_agg("sketch").alias("sketch"), F.min("later").alias("nearest"))
+    return spread.where("nearest = 0").select(
+        day_col, group_col, F.round(F.hll_sketch_estimate("sketch")).cast("long").alias(out_col))
+
+
 def heavy_hitters(df: DataFrame, col: str, k: int = 10,
                   max_tracked: int = DEFAULT_MAX_TRACKED) -> DataFrame:
     """The ``k`` most frequent values with estimated counts: ``(rank, value, est)``.

@@ -227,6 +227,12 @@ def entity_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.entity_sentiment(_entities(spark, data_dir, arts), _sentiment(spark, data_dir, arts))
 
 
+def outlet_slant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tone of each outlet's articles about each actor, against that of all other outlets."""
+    arts = articles(spark, data_dir)
+    return bias.outlet_slant(arts, _entities(spark, data_dir, arts), _sentiment(spark, data_dir, arts))
+
+
 # ---------------------------------------------------------------------------------------
 # the whole job
 # ---------------------------------------------------------------------------------------

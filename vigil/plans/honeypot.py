@@ -12,6 +12,7 @@ from vigil.functions.ipv4 import ip_number
 from vigil.functions.text import null_if_token_sql
 from vigil.operators import bursts, rankings, sketches
 from vigil.operators.networks import heavy_networks
+from vigil.session import work_dir
 from vigil.sources.logs import drop_file_trailer, map_null_tokens, read_table
 
 CONNECTION_COLUMNS = ["log_file", "line_no", "ts", "source_ip", "source_port",
@@ -92,6 +93,30 @@ def honeypot_heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_networks(counts, parts=500)
 
 
+def add_reach_days(connections: DataFrame, table: str) -> None:
+    """Add each day's sources per port to the Parquet table ``table``, without reading what it holds.
+
+    Days may come late, in any order and in several loads.
+    """
+    day = F.date_from_unix_date(F.floor(epoch_micros(F.col("ts")) / F.lit(86_400_000_000)).cast("int"))
+    timed = connections.select(day.alias("day"), "destination_port", "source_ip").dropna()
+    (sketches.daily_sketches(timed, "day", "destination_port", "source_ip")
+     .write.mode("append").partitionBy("day").parquet(table))
+
+
+def rolling_reach(spark: SparkSession, table: str, days: int = 3) -> DataFrame:
+    """Distinct sources per port in the ``days`` up to each day, from the daily summaries alone."""
+    daily = spark.read.schema("destination_port string, sketch binary, day date").parquet(table)
+    return sketches.distinct_over_days(daily, "day", "destination_port", days, "distinct_sources")
+
+
+def honeypot_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the capture log by day and port, and report each port's sources in any three days."""
+    table = work_dir(spark, "port-reach")
+    add_reach_days(connection_log_trim(spark, data_dir), table)
+    return rolling_reach(spark, table)
+
+
 def approx_distinct_sources_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct source addresses per destination port."""
     return sketches.distinct_per_group(connection_log_trim(spark, data_dir), "destination_port",

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from vigil.functions.dates import parse_event_time, trunc_seconds
 from vigil.functions.text import html_unescape, null_if_token_sql, percent_decode, sanitize
-from vigil.operators import bursts, detect, evidence, labels, sketches
+from vigil.operators import bursts, detect, evidence, hunting, labels, sketches
 from vigil.operators.addresses import with_ip_profile
+from vigil.operators.components import connected_components
 from vigil.plans import honeypot
 from vigil.session import work_dir, written
 from vigil.sources.logs import load_request_log, read_table
@@ -324,6 +325,54 @@ def web_threat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_web_threat_report(spark, data_dir, work_dir(spark, "web_threat_report"))
 
 
+# ---------------------------------------------------------------------------------------
+# attack payloads
+# ---------------------------------------------------------------------------------------
+
+def attack_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URL and client of every request that is labelled as SQL injection or cross-site scripting."""
+    found = F.arrays_overlap(F.split("threats_detected_label", r" \| "), F.array(F.lit("SQLi"), F.lit("XSS")))
+    return labels.keep_where(labelled_requests(spark, data_dir).select(
+        "request_url", "actual_ip", "threats_detected_label"), found).select("request_url", "actual_ip")
+
+
+def attack_string_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attack URL with the raw requests that hold it, and those whose logged URL hides it."""
+    strings = written(attack_payloads(spark, data_dir).select(F.col("request_url").alias("attack_string")).distinct(),
+                      "attack-strings")
+    log_rows = request_log_load(spark, data_dir).select("request_raw", "request_url", "actual_ip")
+    hidden = ~F.coalesce(F.contains("request_url", "attack_string"), F.lit(False))
+    per_client = (hunting.find_strings(log_rows, "request_raw", strings, "attack_string")
+                  .groupBy("attack_string", "actual_ip")
+                  .agg(F.count(F.lit(1)).alias("requests"), F.count_if(hidden).alias("hidden")))
+    counts = per_client.groupBy("attack_string").agg(
+        F.sum("requests").alias("requests"), F.count("actual_ip").alias("clients"), F.sum("hidden").alias("hidden"))
+    return strings.join(counts, "attack_string", "left").na.fill(0)
+
+
+def campaigns(payloads: DataFrame, most_senders: int = 10) -> DataFrame:
+    """Clients connected by rare payloads: ``actual_ip, campaign, clients, payloads``.
+
+    ``payloads`` has ``request_url`` and ``actual_ip``. A payload with 2 to ``most_senders`` clients links them;
+    one that is sent more widely links nobody. A campaign is named after its first client.
+    """
+    sent = written(payloads.where("request_url IS NOT NULL AND actual_ip IS NOT NULL").distinct(), "payload-clients")
+    links = (sent.groupBy("request_url").agg(F.count(F.lit(1)).alias("senders"), F.min("actual_ip").alias("first"))
+             .where(F.col("senders").between(2, most_senders)))
+    linked = written(sent.join(links, "request_url").select("request_url", "first", "actual_ip"), "payload-links")
+    members = connected_components(linked.select("first", "actual_ip")).toDF("actual_ip", "campaign")
+    clients = members.groupBy("campaign").agg(F.count(F.lit(1)).alias("clients"))
+    shared = (linked.select("request_url", F.col("first").alias("actual_ip")).distinct().join(members, "actual_ip")
+              .groupBy("campaign").agg(F.count(F.lit(1)).alias("payloads")))
+    return members.join(clients, "campaign").join(shared, "campaign").select(
+        "actual_ip", "campaign", "clients", "payloads")
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of clients that share rare injection or scripting payloads, directly or through others."""
+    return campaigns(attack_payloads(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # roll-ups over the labels
 # ---------------------------------------------------------------------------------------
