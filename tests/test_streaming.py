@@ -79,7 +79,4 @@ def test_state_carries_across_micro_batches(spark, sf_mid):
     exp = {(r.actual_ip, r.minute): r["count"] for r in
            rates.selectExpr("actual_ip", "date_trunc('minute', event_time) as minute")
            .groupBy("actual_ip", "minute").count().collect()}
-    # placeholder times at the epoch lag the watermark by decades; once the watermark has
-    # moved they are late rows, which a stream may ignore
-    recent = {k: v for k, v in exp.items() if k[1].year >= 2000}
-    assert {k: v for k, v in minutes.items() if k[1].year >= 2000} == recent
+    assert minutes == exp and any(minute.year == 1970 for _, minute in exp)

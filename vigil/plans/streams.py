@@ -2,7 +2,7 @@
 
 Every function reads its table as a stream, processes all rows available now, stops,
 and returns the job's output table. The folders live under the session's shared
-checkpoint folder; :mod:`vigil.streaming.requests` has the resumable jobs themselves.
+checkpoint folder; :mod:`vigil.streaming` has the resumable jobs themselves.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.session import work_dir
+from vigil.streaming import attacks
 from vigil.streaming import requests as streams
 
 
@@ -44,3 +45,15 @@ def stream_request_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFr
     """Requests per client and event-time minute of the streamed request log."""
     out, ck = _paths(spark, "stream_request_rate_per_minute")
     return streams.run_rate_per_minute(spark, _table(data_dir, "web_requests"), out, ck)
+
+
+def stream_attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of labelled requests per client without a pause of 30 minutes, from the streamed log."""
+    out, ck = _paths(spark, "stream_attack_incidents")
+    return attacks.run_attack_incidents(spark, _table(data_dir, "web_requests"), out, ck)
+
+
+def stream_honeypot_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honeypot contacts whose /16 network sends web requests within ten minutes, from both streamed logs."""
+    out, ck = _paths(spark, "stream_honeypot_followups")
+    return attacks.run_followups(spark, _table(data_dir, "honeypot_log"), _table(data_dir, "web_requests"), out, ck)

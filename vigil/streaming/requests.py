@@ -7,12 +7,13 @@ are not redone, and a batch cut short is redone into the same place, so rows are
 neither lost nor counted twice.
 
 * ``threat_labels`` appends labelled rows (stateless detectors, no flood rule).
-* ``port_counts`` and ``rate_per_minute`` keep running counts in state and upsert them:
+* ``rate_per_minute`` writes the counts of each batch and adds them up on reading.
+* ``port_counts`` keeps running counts in state and upserts them:
   every batch writes its changed keys into a fresh folder under its batch number (a batch
   redone after a stop writes the same values again beside the first attempt), and the
   table's current value for a key is the one from its latest batch.
-* ``ddos_offenders`` keeps, per client, the event times of its last window (bounded by
-  the event-time watermark) and emits the client once when it first reaches the threshold.
+* ``ddos_offenders`` keeps, per client, the event times of its last window and emits the client
+  once when it first reaches the threshold. The times go once the event-time watermark has passed them.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigil.functions.dates import parse_event_time
+from vigil.functions.dates import parse_event_time, trunc_seconds
 from vigil.operators import bursts, labels
 from vigil.sources.logs import map_null_tokens
+from vigil.streaming.parts import part_writer, read_parts
 
 DEFAULT_WATERMARK = "24 hours"
 STREAM_LABEL_RULES = {k: v for k, v in labels.LABEL_RULES.items() if k != "DDOS"}
@@ -52,7 +54,7 @@ def read_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, out: str | None = None) -> None:
+def run_available(writer, checkpoint: str, out: str | None = None) -> None:
     """Process everything available now, then stop."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(out) if out else writer.start()
@@ -75,7 +77,7 @@ def label_stream(requests: DataFrame) -> DataFrame:
 def run_threat_labels(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Append labelled requests to a Parquet table; returns the table."""
     stream = label_stream(read_stream(spark, source))
-    _run(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+    run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
     return spark.read.parquet(out)
 
 
@@ -109,7 +111,7 @@ def run_port_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
     lines = (map_null_tokens(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
              .where(F.col("destination_port").isNotNull()))
     counts = lines.groupBy("destination_port").agg(F.count(F.lit(1)).alias("connections"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(out)), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(out)), checkpoint)
     return read_upserts(spark, out, ["destination_port"])
 
 
@@ -120,17 +122,21 @@ def timed_requests(requests: DataFrame) -> DataFrame:
                   .where(F.col("actual_ip").isNotNull() & F.col("event_time").isNotNull()))
 
 
-def run_rate_per_minute(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        watermark: str = DEFAULT_WATERMARK, *,
+def run_rate_per_minute(spark: SparkSession, source: str, table: str, checkpoint: str, *,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests per client and event-time minute, upserted per batch."""
+    """Requests per client and event-time minute.
+
+    Each batch writes the counts of its own rows, which are added up on reading. So every row counts in its
+    minute however late it comes, and no counts are held in memory.
+    """
+    def per_minute(rows: DataFrame, count) -> DataFrame:
+        return rows.groupBy("actual_ip", "minute").agg(count.alias("requests"))
+
     rows = (timed_requests(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-            .withWatermark("event_time", watermark))
-    counts = (rows.groupBy("actual_ip", F.window("event_time", "1 minute").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("requests"))
-                  .select("actual_ip", F.col("w.start").alias("minute"), "requests"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(out)), checkpoint)
-    return read_upserts(spark, out, ["actual_ip", "minute"])
+            .select("actual_ip", trunc_seconds(F.col("event_time"), 60).alias("minute")))
+    write = part_writer(table, lambda batch, batch_id: per_minute(batch, F.count(F.lit(1))))
+    run_available(rows.writeStream.foreachBatch(write), checkpoint)
+    return per_minute(read_parts(spark, table), F.sum("requests"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -145,6 +151,9 @@ def _offender_fn(window_seconds: int, threshold: int):
     w_us = int(window_seconds * 1_000_000)
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         emitted, times = False, np.empty(0, dtype=np.int64)
         if state.exists:
             emitted, raw = state.get
@@ -167,6 +176,7 @@ def _offender_fn(window_seconds: int, threshold: int):
         keep = times[times > watermark_us - w_us]
         if len(keep):
             state.update((False, keep.tobytes()))
+            state.setTimeoutTimestamp(int(keep[-1] + w_us) // 1000 + 1)
         else:
             state.remove()
 
@@ -181,12 +191,12 @@ def offender_stream(requests: DataFrame, *, window_seconds: int = bursts.DEFAULT
             .select("actual_ip", "event_time", F.unix_micros("event_time").alias("t")))
     return rows.groupBy("actual_ip").applyInPandasWithState(
         _offender_fn(window_seconds, threshold), OFFENDER_SCHEMA, OFFENDER_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def run_ddos_offenders(spark: SparkSession, source: str, out: str, checkpoint: str, *,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each flooding client once to a Parquet table; returns the table."""
     stream = offender_stream(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    _run(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+    run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
     return spark.read.parquet(out)
