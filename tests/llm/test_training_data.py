@@ -311,6 +311,20 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_tiny_cluster_among_large_ones(spark):
+    """Queries whose own list holds a handful of vectors still get all the neighbours they ask for."""
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((3005, 16)) + 6 * np.eye(16)[rng.integers(0, 8, 3005)]
+    vectors[:5] = 40 * np.eye(16)[15] + rng.standard_normal((5, 16)) / 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    rows = nearest_vectors.nearest_vectors(table, F.col("vec_id") < 5, list_size=60).collect()
+    assert Counter(r.query_id for r in rows) == dict.fromkeys(range(5), 20)
+    for query in range(5):
+        assert {r.vec_id for r in rows if r.query_id == query and r.rank <= 4} == set(range(5)) - {query}
+    few = nearest_vectors.nearest_vectors(table.limit(9), F.lit(True)).groupBy("query_id").count().collect()
+    assert {r["count"] for r in few} == {8} and len(few) == 9
+
+
 def test_added_tokens_keep_their_id(texts):
     from tokenizers import Tokenizer
 
