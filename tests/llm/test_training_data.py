@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -230,6 +231,32 @@ def test_page_text_in_labelled_wrappers():
     assert html_text.main_text(f'<div class="post no-sidebar"><p>{long}</p></div>') == long.strip()
 
 
+def test_page_text_loses_no_article():
+    """Short articles, several of them, and heads without an end tag."""
+    long, block = "word " * 40, "<div><p>%s</p></div>" % ("other " * 90)
+    assert html_text.main_text(f"<head><title>T</title><meta x><p>{long}</p>") == long.strip()
+    assert html_text.main_text(f"<html><head><title>T</title><body><article><p>{long}</article>") == long.strip()
+    assert html_text.main_text(f"{block}<article><p>Short one.</p></article>{block}") == "Short one."
+    assert html_text.main_text(f"<article><p>{long}</article><article><p>Brief.</article>") == f"{long.strip()}\n\nBrief."
+    assert html_text.main_text(f"<article> </article>{block}") == ("other " * 90).strip()
+    assert html_text.main_text(f"<form><p>a</p><form>b</form><article><p>{long}</article>") == long.strip()
+
+
+@pytest.mark.parametrize("tag", ["<form>", '<div class="nav">', "<p>", "</div>", "<![CDATA[", "<!", "<b>x"])
+def test_page_text_in_linear_time(tag):
+    begin = time.process_time()
+    assert html_text.main_text(tag * 100_000 + "<article>End</article>") in ("End", "")
+    assert time.process_time() - begin < 10
+
+
+def test_page_texts_of_a_table(spark):
+    pages = spark.createDataFrame([(1, None), (2, "<article>x &lt; y</article>")], "text int, html string")
+    found = html_text.extract_text(pages)
+    assert sorted(map(tuple, found.select("html", "text", "n_chars").collect()), key=str) == [
+        ("<article>x &lt; y</article>", "x < y", 5), (None, "", 0)]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_language_model(docs, empty, texts):
     held = F.col("doc_id") % 5 == 0
     rows = language_model.score_documents(docs, held).collect()
