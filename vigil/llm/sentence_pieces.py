@@ -12,16 +12,18 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.shared import share, shared
 
 MARKER = "▁"
+ENTRY_BYTES = 150  # what Python takes to remember a unit, besides its characters and ids
 
 
 def log_scores(file_scores: list[float]) -> list[float]:
@@ -71,6 +73,7 @@ class Trie:
                 self.check[base + c] = state
                 self.value[base + c] = pieces.get(prefix + bytes([c]), -1)
                 waiting.append((prefix + bytes([c]), base + c))
+        self.base, self.check, self.value = (array("i", column) for column in (self.base, self.check, self.value))
 
 
 class PieceEncoder:
@@ -78,15 +81,16 @@ class PieceEncoder:
 
     ``pieces`` are (text, score) by id; byte pieces read ``<0x00>`` to ``<0xFF>``. Pieces listed
     in ``special`` never match text. Remembers the ids of the units it has met (a word with the
-    spaces before it); broadcast once, it keeps them from task to task of a Python worker.
+    spaces before it), up to about ``memory`` bytes; broadcast once, it keeps them from task to task of a
+    Python worker.
     """
 
     _byte = re.compile(r"<0x([0-9A-F]{2})>")
     _unit = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
-    def __init__(self, pieces: list[tuple[str, float]], special: set[int], limit: int = 800_000):
+    def __init__(self, pieces: list[tuple[str, float]], special: set[int], memory: int = 64 << 20):
         scores = log_scores([score for _, score in pieces])
-        self.limit, self.known = limit, {}
+        self.memory, self.known, self.held = memory, {}, 0
         self.text = [b""] * len(pieces)
         self.bytes = [-1] * 256
         ordinary = {}
@@ -108,7 +112,7 @@ class PieceEncoder:
         self.whole = any(b" " in p.lstrip(b" ") or b"\n" in p for p in ordinary)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "held": 0}
 
     def best(self, text: bytes) -> list[int]:
         """Ids of the best-scoring pieces of a text; of equal sums, the one with longer last pieces."""
@@ -142,12 +146,13 @@ class PieceEncoder:
             return np.zeros(0, np.int32)
         if self.whole:
             return np.array(self.best(f" {text}".encode()), np.int32)
-        if len(self.known) > self.limit:
-            self.known.clear()
+        if self.held > self.memory:
+            self.known, self.held = {}, 0
         units, known = self._unit.findall(f" {text}"), self.known
         for unit in units:
             if unit not in known:
-                known[unit] = np.array(self.best(unit.encode()), np.int32).tobytes()
+                ids = known[unit] = np.array(self.best(unit.encode()), np.int32).tobytes()
+                self.held += len(unit) + len(ids) + ENTRY_BYTES
         return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
 
     def decode(self, ids) -> str:
@@ -174,17 +179,20 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoder = share(docs.sparkSession, read_vocabulary(path))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = shared(encoder)
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.iloc[start : start + 512]
-                ids = [tool.encode(text or "") for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "piece_ids": ids,
-                                    "n_pieces": [len(x) for x in ids],
-                                    "decoded": [tool.decode(x.tolist()) for x in ids]})
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                ids = [tool.encode(text.as_py() or "") for text in part.column("text")]
+                sizes = np.array([len(x) for x in ids], np.int64)
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
+                     pa.array(sizes), pa.array([tool.decode(x.tolist()) for x in ids], pa.string())],
+                    names=["doc_id", "piece_ids", "n_pieces", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encode, "doc_id bigint, piece_ids array<int>, n_pieces bigint, decoded string")
 
 
