@@ -153,7 +153,8 @@ def test_near_duplicates(docs, empty, texts, width, percent):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_line_dedup(docs, empty, texts):
+@pytest.mark.parametrize("least_words", [8, 3])
+def test_line_dedup(docs, empty, texts, least_words):
     def near(a: list, b: list) -> bool:
         return (a == b or len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
                 or any(long[:i] + long[i + 1 :] == short for long, short in ((a, b), (b, a))
@@ -164,18 +165,31 @@ def test_line_dedup(docs, empty, texts):
         kept = []
         for line in (text or "").split("\n"):
             found = line_dedup.line_words(line)
-            repeated = found in seen or len(found) >= 8 and any(
-                near(found, other) for other in seen if len(other) >= 8)
+            repeated = found in seen or len(found) >= least_words and any(
+                near(found, other) for other in seen if len(other) >= least_words)
             if found:
                 seen.append(found)
             if not repeated:
                 kept.append(line)
         expected[i] = None if text is None else "\n".join(kept)
-    found = line_dedup.without_repeated_lines(docs)
+    found = line_dedup.without_repeated_lines(docs.withColumns({"_id": F.lit(1), "id": F.lit(2)}), least_words)
+    assert found.columns == [*docs.columns, "_id", "id", "dropped_lines"]
     assert {r.doc_id: r.text for r in found.collect()} == expected
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_one_edit_anywhere(spark):
+    """A word replaced, left out or added at each place of lines of 9 to 13 words."""
+    rows = []
+    for size in range(9, 14):
+        line = [f"l{size}w{i}" for i in range(size)]
+        edits = [line[:i] + new + line[i + cut :] for i in range(size + 1) for new, cut in (([], 1), (["x"], 1), (["y"], 0))]
+        rows += [(len(rows), " ".join(line))] + [(len(rows) + 1 + i, " ".join(edit)) for i, edit in enumerate(edits)]
+    rows = [(i, text) for i, (_, text) in enumerate(rows)]
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).where("dropped_lines = 0")
+    assert sorted(r.text.split()[0] for r in left.collect()) == [f"l{size}w0" for size in (10, 11, 12, 13, 9)]
+
+
 def test_short_lines_repeat_only_equal_ones(spark):
     docs = spark.createDataFrame([(0, "All rights reserved.\n\nOne"), (1, "Two\n\nall  rights reserved."),
                                   (2, "All rights waived.\none")], "doc_id bigint, text string")

@@ -7,8 +7,8 @@ other itself. Grouping by the 127-bit hash of what is left, and by the place, th
 edit distance without comparing pairs: the earliest line of a group stays and the others go,
 however many they are.
 
-Only lines that share half of their words with another line are spelled out, since an edit
-leaves one half of a line as it was.
+An edit leaves three quarters of a line as they were. So only lines that share three quarters with
+another line are spelled out, and only in the quarter that may differ.
 """
 
 from __future__ import annotations
@@ -30,25 +30,31 @@ def line_words(line: str) -> list[bytes]:
     return line.encode("utf-8", "surrogatepass").lower().split()
 
 
-def half_keys(words: list[bytes]) -> list[int]:
-    """Hashes of both halves, for a partner of at most the same length and for a longer one."""
+def quarter(words: int, number: int) -> tuple[int, int]:
+    """Where a quarter (0 to 3) of a line of that many words begins and ends."""
+    return number * words // 4, (number + 1) * words // 4
+
+
+def outside_keys(words: list[bytes]) -> list[int]:
+    """Hashes of all but one quarter, for a partner of at most the same length (4) and for a longer one (4)."""
     keys = []
     for longer in (len(words), len(words) + 1):
-        half = longer // 2
-        for side, part in enumerate((words[:half], words[half - longer :])):
-            keys.append(xxhash.xxh3_64_intdigest(b" ".join(part), 2 * longer + side) - 2**63)
+        for number in range(4):
+            begin, end = quarter(longer, number)
+            rest = words[:begin] + words[len(words) - (longer - end) :]
+            keys.append(xxhash.xxh3_64_intdigest(b" ".join(rest), 4 * longer + number) - 2**63)
     return keys
 
 
-def deletions(words: list[bytes]) -> list[bytes]:
-    """Hash of the whole line, then of the line without each of its words in turn."""
+def deletions(words: list[bytes], places: list[int]) -> list[tuple[int, bytes]]:
+    """(-1, hash of the line), then (place, hash of the line without that word) for each of the places."""
     sums, powers = [0], [1]
     for word in words:
         sums.append((sums[-1] * _BASE + xxhash.xxh3_64_intdigest(word) + 1) % _PRIME)
         powers.append(powers[-1] * _BASE % _PRIME)
     whole, size = sums[-1], len(words)
-    left = ((whole - (sums[i + 1] - sums[i]) * powers[size - 1 - i]) % _PRIME for i in range(size))
-    return [x.to_bytes(16, "little") for x in (whole, *left)]
+    left = [(i, (whole - (sums[i + 1] - sums[i]) * powers[size - 1 - i]) % _PRIME) for i in places]
+    return [(i, x.to_bytes(16, "little")) for i, x in [(-1, whole), *left]]
 
 
 def _keys(least_words: int):
@@ -60,10 +66,9 @@ def _keys(least_words: int):
                     for number, line in enumerate((text or "").split("\n")):
                         words = line_words(line)
                         if words:
-                            key = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
-                            halves = half_keys(words) if len(words) >= least_words else []
-                            rows.append((doc_id, number, key, halves))
-                yield pd.DataFrame(rows, columns=["doc_id", "line", "key", "halves"])
+                            key = xxhash.xxh3_128_digest(b" ".join(words))
+                            rows.append((doc_id, number, key, outside_keys(words) if len(words) >= least_words else []))
+                yield pd.DataFrame(rows, columns=["doc_id", "line", "key", "outside"])
     return keys
 
 
@@ -73,9 +78,10 @@ def _spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             for doc_id, text, wanted in batch.iloc[start : start + 256].itertuples(index=False):
                 lines = text.split("\n")
-                for number in wanted:
-                    rows += [(doc_id, number, place, left) for place, left
-                             in enumerate(deletions(line_words(lines[number])), -1)]
+                for number, quarters in map(dict.values, wanted):
+                    words = line_words(lines[number])
+                    places = [i for q in quarters if q < 4 for i in range(*quarter(len(words), q))]
+                    rows += [(doc_id, number, place, left) for place, left in deletions(words, places)]
             yield pd.DataFrame(rows, columns=["doc_id", "line", "place", "left"])
 
 
@@ -90,14 +96,14 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
     lines = written(docs.mapInPandas(
-        _keys(least_words), "doc_id bigint, line int, key bigint, halves array<bigint>"), "line-keys")
+        _keys(least_words), "doc_id bigint, line int, key binary, outside array<bigint>"), "line-keys")
     firsts = written(lines.groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
-        F.first("halves").alias("halves")), "line-firsts")
-    halves = firsts.select("first", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    similar = (halves.join(shared, "half").select("first.*").distinct()
-               .groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
+        F.first("outside").alias("outside")), "line-firsts")
+    outside = firsts.select("first", F.posexplode("outside").alias("quarter", "rest"))
+    shared = outside.groupBy("rest").agg(F.count("*").alias("lines")).where("lines > 1")
+    similar = (outside.join(shared, "rest").groupBy("first").agg(F.collect_set("quarter").alias("quarters"))
+               .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "quarters")).alias("wanted")))
     spelled = written(docs.join(written(similar, "line-candidates"), "doc_id")
                       .select("doc_id", "text", "wanted")
                       .mapInPandas(_spellings, "doc_id bigint, line int, place int, left binary"),
@@ -117,16 +123,18 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``dropped_lines``, how many went.
 
-    Other lines stay as they are and in order. Rows that share a ``doc_id`` lose the same lines.
+    Other lines stay as they are and in order. Rows that share a ``doc_id`` lose the same lines. A column
+    ``dropped_lines`` is replaced.
     """
-    repeats = (repeated_lines(docs, least_words).groupBy("doc_id")
-               .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("doc_id", "_id"))
-    gone = F.coalesce("_lines", F.array().cast("array<int>"))
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_lines", i))
-    return (docs.join(written(repeats, "line-drops"), F.col("doc_id") == F.col("_id"), "left")
-            .withColumns({"text": F.when(F.col("_lines").isNull(), F.col("text"))
-                          .otherwise(F.array_join(kept, "\n")), "dropped_lines": F.size(gone)})
-            .drop("_id", "_lines"))
+    repeats = written(repeated_lines(docs, least_words).groupBy(F.col("doc_id").alias("id"))
+                      .agg(F.collect_set("line").alias("lines")), "line-drops")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "dropped_lines"]).alias("row"),
+                       F.col("doc_id").cast("bigint").alias("id"))
+    return rows.join(repeats, "id", "left").select(
+        F.col("row").withField("text", text).alias("row"),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("dropped_lines")).select("row.*", "dropped_lines")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
