@@ -52,7 +52,7 @@ class WordEncoder:
     _any_space, _two_spaces = re.compile(r"\s"), re.compile(r"\s\s")
     _marks = ".,;:!?#$%&*"
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 800_000):
         self.definition, self.limit = definition, limit
         self._start()
 
@@ -67,8 +67,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(self.definition)
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
         # Tokens that open a word after a space, and the line break, which stands alone.
@@ -118,7 +117,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian token ids of each text."""
-        whole = [self.added.search(text) is not None for text in texts]
+        whole = [any(token in text for token in self.added) for text in texts]
         others = iter(self._by_words([text for text, added in zip(texts, whole) if not added]))
         return [self._ids(text) if added else next(others) for text, added in zip(texts, whole)]
 
