@@ -8,7 +8,8 @@ edit distance without comparing pairs: the earliest line of a group stays and th
 however many they are.
 
 An edit leaves three quarters of a line as they were. So only lines that share three quarters with
-another line are spelled out, and only in the quarter that may differ.
+another line are spelled out, and only in the quarter that may differ. What is found is small beside the
+corpus; while it is, it goes to the texts and lines, which are then not shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import written
+from vigil.llm.shared import lookup
+from vigil.session import small_side, written
 
 _PRIME, _BASE = 2**127 - 1, 0x5851F42D4C957F2D14057B7EF767814F
 
@@ -101,10 +103,10 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
         F.first("outside").alias("outside")), "line-firsts")
     outside = firsts.select("first", F.posexplode("outside").alias("quarter", "rest"))
-    shared = outside.groupBy("rest").agg(F.count("*").alias("lines")).where("lines > 1")
+    shared = small_side(outside.groupBy("rest").agg(F.count("*").alias("lines")).where("lines > 1"), "line-likenesses")
     similar = (outside.join(shared, "rest").groupBy("first").agg(F.collect_set("quarter").alias("quarters"))
                .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "quarters")).alias("wanted")))
-    spelled = written(docs.join(written(similar, "line-candidates"), "doc_id")
+    spelled = written(docs.join(lookup(written(similar, "line-candidates"), "wanted"), "doc_id")
                       .select("doc_id", "text", "wanted")
                       .mapInPandas(_spellings, "doc_id bigint, line int, place int, left binary"),
                       "line-spellings").select("left", "place", F.struct("doc_id", "line").alias("first"))
@@ -114,8 +116,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     whole = spelled.where("place < 0").select("left", F.col("first").alias("other"))
     longer = spelled.where("place >= 0").join(whole, "left").select(F.greatest("first", "other"))
     near = replaced.union(longer).distinct().withColumn("near", F.lit(True))
-    drop = written(firsts.join(near, "first", "left").where("copies > 1 OR near")
-                   .select("key", "first", "near"), "line-repeats")
+    drop = small_side(firsts.join(near, "first", "left").where("copies > 1 OR near")
+                      .select("key", "first", "near"), "line-repeats")
     return (lines.join(drop, "key")
             .where("near OR doc_id <> first.doc_id OR line <> first.line").select("doc_id", "line"))
 
@@ -132,7 +134,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "dropped_lines"]).alias("row"),
                        F.col("doc_id").cast("bigint").alias("id"))
-    return rows.join(repeats, "id", "left").select(
+    return rows.join(lookup(repeats, "lines"), "id", "left").select(
         F.col("row").withField("text", text).alias("row"),
         F.coalesce(F.size("lines"), F.lit(0)).alias("dropped_lines")).select("row.*", "dropped_lines")
 

@@ -26,14 +26,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.components import connected_components
+from vigil.llm.shared import lookup
 from vigil.llm.shingles import WordHashes, shingle_set
+from vigil.operators.components import connected_components
 from vigil.session import written
 
 COORDINATES = 64
 FINE = 512
 ALL_PAIRS = 32
-BROADCAST_VALUES = 2_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, FINE, dtype=np.uint64) * 2 + 1
 
 
@@ -143,18 +143,9 @@ def pairs_between_groups(members: DataFrame) -> DataFrame:
                            .where("x.group <> y.group").select("x.doc_id", "y.doc_id"))
 
 
-def _lookup(table: DataFrame, values: str) -> DataFrame:
-    """A written table to join to pairs, broadcast if its arrays hold few values in all (16 MB).
-
-    Joining by shuffle would send an array with every pair.
-    """
-    total = table.agg(F.sum(F.size(values))).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_VALUES else table
-
-
 def agreeing(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
     """The pairs whose signatures agree in at least ``matches`` coordinates."""
-    classes = _lookup(classes.select("doc_id", "signature"), "signature")
+    classes = lookup(classes.select("doc_id", "signature"), "signature")
     same = F.expr("aggregate(zip_with(x.signature, y.signature, (p, q) -> int(p = q)), 0, "
                   "(total, p) -> total + p)")
     return (pairs.join(classes.alias("x"), F.expr("a = x.doc_id"))
@@ -168,7 +159,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
     sets = written(docs.join(wanted, "doc_id", "left_semi")
                    .mapInPandas(_shingles(width), "doc_id bigint, shingles array<bigint>")
                    .dropDuplicates(["doc_id"]), "near-duplicates-sets")
-    sets = _lookup(sets, "shingles")
+    sets = lookup(sets, "shingles")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - common
     return (pairs.join(sets.alias("x"), F.expr("a = x.doc_id"))
