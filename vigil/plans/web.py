@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.dates import parse_event_time, trunc_seconds
 from vigil.functions.text import html_unescape, null_if_token_sql, percent_decode, sanitize
+from vigil.functions.words import let
 from vigil.operators import bursts, detect, evidence, hunting, labels, sketches
 from vigil.operators.addresses import with_ip_profile
 from vigil.operators.components import connected_components
@@ -239,10 +240,11 @@ def threat_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = [(flag, label) for label, flags in labels.LABEL_RULES.items() for flag in flags]
     raised = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(flag)) for flag, _ in rules]))
-    per_client = (labelled_requests(spark, data_dir).select("actual_ip", raised.alias("raised"))
-                  .select("actual_ip", "raised", F.explode("raised").alias("flag"))
-                  .groupBy("flag", "actual_ip")
-                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("raised") == 1).alias("sole")))
+    flags = let(raised, lambda all_flags: F.transform(all_flags, lambda flag: F.struct(
+        flag.alias("flag"), (F.size(all_flags) == 1).alias("alone"))))
+    per_client = (labelled_requests(spark, data_dir).select("actual_ip", F.explode(flags).alias("raised"))
+                  .groupBy("raised.flag", "actual_ip")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if("raised.alone").alias("sole")))
     counts = per_client.groupBy("flag").agg(
         F.sum("n").alias("requests"), F.sum("sole").alias("sole_requests"), F.count("actual_ip").alias("clients"))
     return (spark.createDataFrame(rules, "flag string, label string").join(counts, "flag", "left")
