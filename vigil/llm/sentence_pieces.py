@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,7 +72,6 @@ class Trie:
                 self.check[base + c] = state
                 self.value[base + c] = pieces.get(prefix + bytes([c]), -1)
                 waiting.append((prefix + bytes([c]), base + c))
-        self.base, self.check, self.value = (array("i", column) for column in (self.base, self.check, self.value))
 
 
 class PieceEncoder:
@@ -88,7 +86,7 @@ class PieceEncoder:
     _byte = re.compile(r"<0x([0-9A-F]{2})>")
     _unit = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
-    def __init__(self, pieces: list[tuple[str, float]], special: set[int], memory: int = 64 << 20):
+    def __init__(self, pieces: list[tuple[str, float]], special: set[int], memory: int = 144 << 20):
         scores = log_scores([score for _, score in pieces])
         self.memory, self.known, self.held = memory, {}, 0
         self.text = [b""] * len(pieces)
