@@ -134,8 +134,11 @@ def assert_same_groups(docs, texts, width, percent):
     return truth
 
 
-def test_pairs_within_a_large_group_of_similar_texts(spark):
+@pytest.mark.parametrize("list_room, set_room", [(8_192, 2_000_000), (16, 4_000)])
+def test_pairs_within_a_large_group_of_similar_texts(spark, monkeypatch, list_room, set_room):
     """Every text shares most of one passage with all others, but only two at a time are near copies."""
+    monkeypatch.setattr(near_duplicates, "LIST_ROOM", list_room)
+    monkeypatch.setattr(near_duplicates, "SET_ROOM", set_room)
     rng, texts = random.Random(8), []
     passage = [f"p{i}" for i in range(300)]
     for pair in range(60):

@@ -6,19 +6,18 @@
    similarity agree in at least ``matches`` coordinates with near certainty, so they must share
    a list even if each keeps only its ``coordinates - matches + 1`` rarest ones. Frequent
    values, which long shared passages and common words cause, are skipped this way.
-3. In a list of at most ``ALL_PAIRS`` classes, all are paired. In a longer one, each is first paired
-   with the most typical member, so that a list of thousands of variants of one text gives rows in
-   proportion to its length.
-4. Pairs that agree in at least ``matches`` coordinates are confirmed on the full sets, and the
-   links are joined to connected components.
-5. Long lists whose members are still in several components are settled exactly: their members get
-   a signature of ``FINE`` coordinates, which separates sets just below the wanted similarity
-   from those above it, and all pairs between components that share one of its lists are tested.
+3. The members of a list count their equal coordinates inside one task. Only as many links leave the
+   task as connect the classes that agree in ``matches`` coordinates or more, so rows grow with the
+   members of a group and not with its pairs. Connected classes form a candidate group.
+4. The full sets of a candidate group are compared in the same way, which gives exact links. The
+   components of these links are the groups of near duplicates.
+
+Groups beyond the size of a task are dealt over several, see :func:`links_within`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,55 +25,51 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.shared import lookup
 from vigil.llm.shingles import WordHashes, shingle_set
 from vigil.operators.components import connected_components
 from vigil.session import written
 
 COORDINATES = 64
-FINE = 512
-ALL_PAIRS = 32
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, FINE, dtype=np.uint64) * 2 + 1
+SHORT_LIST = 32
+LIST_ROOM = 8_192  # classes of one list that a task compares
+SET_ROOM = 2_000_000  # shingles of one candidate group that a task compares
+HUBS = 16
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * 2 + 1
 
 
-def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """The least 32-bit hash of a set under each of the hash functions."""
-    least = np.full(coordinates, 2**32 - 1, np.uint64)
+    least = np.full(COORDINATES, 2**32 - 1, np.uint64)
     for start in range(0, len(shingles), 1024):
-        part = (shingles[start : start + 1024, None] * _FACTORS[:coordinates]) >> np.uint64(32)
+        part = (shingles[start : start + 1024, None] * _FACTORS) >> np.uint64(32)
         least = np.minimum(least, part.min(axis=0))
     return least.astype(np.uint32).view(np.int32)
 
 
 def _sketches(width: int):
+    """``value`` holds the last byte of every coordinate: enough to count equal ones, never too few."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             sets = [shingle_set(hashes.of(text), width) for text in batch["text"]]
+            signatures = [signature(x) if len(x) else None for x in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": [len(x) for x in sets],
                 "set_hash": [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets],
-                "signature": [signature(x) if len(x) else None for x in sets]})
-    return sketch
-
-
-def _fine_signatures(width: int):
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "signature": [
-                signature(shingle_set(hashes.of(text), width), FINE) for text in batch["text"]]})
+                "signature": signatures,
+                "value": [None if x is None else x.astype(np.uint8).tobytes() for x in signatures]})
     return sketch
 
 
-def _shingles(width: int):
+def _with_sets(width: int):
+    """Replace ``text`` by its shingle set as bytes, ``value``."""
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start : start + 256]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [
-                    shingle_set(hashes.of(text), width).view(np.int64) for text in part["text"]]})
+                yield part.drop(columns="text").assign(
+                    value=[shingle_set(hashes.of(text), width).tobytes() for text in part["text"]])
     return shingles
 
 
@@ -84,102 +79,157 @@ def least_matches(coordinates: int, percent: int) -> int:
     return max(1, int(coordinates * share - 5 * (coordinates * share * (1 - share)) ** 0.5))
 
 
-def rare_postings(classes: DataFrame, coordinates: int, matches: int) -> DataFrame:
-    """``doc_id``, ``list``, ``length`` and ``typical``: each class under its rarest coordinates.
+def rare_postings(classes: DataFrame, matches: int) -> DataFrame:
+    """``group``, ``doc_id`` and ``members``: each class in the lists of its rarest coordinates.
 
-    ``classes`` has ``doc_id`` and a ``signature`` of ``coordinates`` values. Classes that agree in at least ``matches``
-    coordinates share a list. ``typical`` is larger for classes with more frequent values.
+    Classes that agree in at least ``matches`` coordinates share a list. ``members`` is the number of
+    classes with the coordinate, of which some may have left the list.
     """
-    postings = classes.select("doc_id", F.posexplode("signature").alias("place", "value")).select(
-        "doc_id", F.expr("shiftleft(CAST(place AS BIGINT), 32) | (value & 4294967295)").alias("list"))
-    lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
+    postings = classes.select("doc_id", F.posexplode("signature").alias("place", "least")).select(
+        "doc_id", F.expr("shiftleft(CAST(place AS BIGINT), 32) | (least & 4294967295)").alias("group"))
+    lengths = postings.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
     own = Window.partitionBy("doc_id")
-    shared = (postings.join(lengths, "list")
-              .withColumn("typical", F.sum(F.log("length")).over(own))
-              .withColumn("alone", coordinates - F.count("*").over(own))
-              .withColumn("rank", F.row_number().over(own.orderBy("length", "list"))))
-    return shared.where(F.col("alone") + F.col("rank") <= coordinates - matches + 1).select(
-        "doc_id", "list", "length", "typical")
-
+    return (postings.join(lengths, "group")
+            .withColumn("alone", COORDINATES - F.count("*").over(own))
+            .withColumn("rank", F.row_number().over(own.orderBy("members", "group")))
+            .where(F.col("alone") + F.col("rank") <= COORDINATES - matches + 1)
+            .select("group", "doc_id", "members"))
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.toDF("a", "b").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
+def links_by_row(size: int, alike: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whatever pairs of alike rows connect; ``alike(i)`` marks the rows like row ``i``.
 
-def first_pairs(postings: DataFrame) -> DataFrame:
-    """Pairs of short lists, and each member of a list with the most typical one."""
-    heads = postings.groupBy("list").agg(F.max_by(
-        "doc_id", F.struct("typical", -F.col("doc_id"))).alias("head"))
-    to_head = postings.join(heads, "list").select("doc_id", "head")
-    short = postings.where(F.col("length") <= ALL_PAIRS).select("list", "doc_id")
-    among = (short.alias("x").join(short.alias("y"), "list")
-             .where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id"))
-    return _distinct_pairs(to_head.union(among))
-
-
-def with_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """``list``, ``doc_id``, ``group`` and the ``largest`` group of the list, for lists with several.
-
-    ``groups`` has ``node`` and ``component``; a class that is not in it is a group of its own.
+    The first row that is like a quarter of all becomes the hub. Rows already connected to it are not
+    compared again: a pair of them needs no link, and other pairs are found from their other end.
     """
-    members = written(postings.join(groups, F.expr("doc_id = node"), "left")
-                      .select("list", "doc_id", F.coalesce("component", "doc_id").alias("group")),
-                      "near-duplicates-members")
-    mixed = (members.groupBy("list", "group").agg(F.count("*").alias("size")).groupBy("list")
-             .agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    return members.join(mixed, "list")
-
-
-def pairs_between_groups(members: DataFrame) -> DataFrame:
-    """All pairs of a list whose ends lie in different groups.
-
-    The largest group needs no pairs within itself, so a list costs its length times the number
-    of its members outside that group.
+    label, hub, links = np.arange(size), None, []
+    for i in range(size):
+        if hub is not None and label[i] == label[hub]:
+            continue
+        near = np.flatnonzero(alike(i))
+        if hub is None and 4 * len(near) > size:
+            hub = i
+        others, first = np.unique(label[near], return_index=True)
+        links += [(i, j) for j in near[first] if label[j] != label[i]]
+        label[np.isin(label, others)] = label[i] if hub is None or label[hub] not in others else label[hub]
+    return links
+
+
+def connecting_links(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """At most one link ``a``, ``b`` for each of ``ids``, connecting what the links between places connect."""
+    nodes, place = np.unique(ids, return_inverse=True)
+    a, b, label = place[a], place[b], np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        for ends in (label[a], label[b]):
+            np.minimum.at(label, ends, low)
+        while (label[label] != label).any():
+            label = label[label]
+    linked = np.flatnonzero(label != np.arange(len(nodes)))
+    return pd.DataFrame({"a": nodes[linked], "b": nodes[label[linked]]})
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return starts, np.diff(np.r_[starts, len(keys)])
+
+
+def _agreeing(matches: int):
+    """Connect the members of each list that agree in at least ``matches`` coordinates."""
+    def alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        equal = np.packbits(x == y, axis=1).view(np.uint64)
+        return np.bitwise_count(equal).sum(axis=1) >= matches
+
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key")
+        signs = np.frombuffer(b"".join(rows["value"]), np.uint8).reshape(len(rows), COORDINATES)
+        starts, sizes = _groups(rows["key"].to_numpy())
+        end, short = np.repeat(starts + sizes, sizes), np.repeat(sizes <= SHORT_LIST, sizes)
+        left, right, near = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.flatnonzero(short)
+        for step in range(1, SHORT_LIST):  # each member with the one ``step`` places on, in all short lists
+            near = near[near + step < end[near]]
+            same = near[alike(signs[near], signs[near + step])]
+            left.append(same)
+            right.append(same + step)
+        for start, size in zip(starts[sizes > SHORT_LIST], sizes[sizes > SHORT_LIST]):
+            own = signs[start : start + size]
+            links = np.array(links_by_row(size, lambda i: alike(own, own[i])), np.int64).reshape(-1, 2)
+            left.append(start + links[:, 0])
+            right.append(start + links[:, 1])
+        return connecting_links(rows["doc_id"].to_numpy(), np.concatenate(left), np.concatenate(right))
+    return connect
+
+
+def _similar(percent: int):
+    """Connect the members of each group whose full sets have ``100 * common >= percent * union``."""
+    def links_of(values: list[bytes]) -> list[tuple[int, int]]:
+        sizes = np.array([len(value) // 8 for value in values])
+        starts = np.r_[0, np.cumsum(sizes)[:-1]]
+        shingles, place = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True)
+        held = np.zeros(len(shingles), np.int32)
+
+        def alike(i: int) -> np.ndarray:
+            own = place[starts[i] : starts[i] + sizes[i]]
+            held[own] = 1
+            common = np.add.reduceat(held[place], starts)
+            held[own] = 0
+            return 100 * common.astype(np.int64) >= percent * (sizes + sizes[i] - common)
+        return links_by_row(len(values), alike)
+
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key")
+        values, links = rows["value"].to_list(), []
+        for start, size in zip(*_groups(rows["key"].to_numpy())):
+            links += [(start + i, start + j) for i, j in links_of(values[start : start + size])]
+        places = np.array(links, np.int64).reshape(-1, 2)
+        return connecting_links(rows["doc_id"].to_numpy(), places[:, 0], places[:, 1])
+    return connect
+
+
+def links_within(members: DataFrame, connect: Callable, tasks: int, job: str) -> DataFrame:
+    """Links ``a``, ``b`` that connect what the alike pairs within each group connect.
+
+    ``members`` is a written table of ``group``, ``doc_id``, ``value``, the number of ``members`` of the
+    group, and the ``parts`` it is to be cut into, 1 for all but very large groups. ``connect`` gets whole parts.
+
+    Of a group in several parts, a few members go to every part, so that a group around one text is
+    connected after the first pass. Where it is not, all members outside its largest component meet all
+    members of the group, part by part.
     """
-    outside = members.where("group <> largest")
-    return _distinct_pairs(outside.alias("x").join(members.alias("y"), "list")
-                           .where("x.group <> y.group").select("x.doc_id", "y.doc_id"))
-
-
-def agreeing(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
-    """The pairs whose signatures agree in at least ``matches`` coordinates."""
-    classes = lookup(classes.select("doc_id", "signature"), "signature")
-    same = F.expr("aggregate(zip_with(x.signature, y.signature, (p, q) -> int(p = q)), 0, "
-                  "(total, p) -> total + p)")
-    return (pairs.join(classes.alias("x"), F.expr("a = x.doc_id"))
-            .join(classes.alias("y"), F.expr("b = y.doc_id")).where(same >= matches).select("a", "b"))
-
-
-def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have ``100 * common >= percent * union``."""
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
-                     "near-duplicates-candidates")
-    sets = written(docs.join(wanted, "doc_id", "left_semi")
-                   .mapInPandas(_shingles(width), "doc_id bigint, shingles array<bigint>")
-                   .dropDuplicates(["doc_id"]), "near-duplicates-sets")
-    sets = lookup(sets, "shingles")
-    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    union = F.size("x.shingles") + F.size("y.shingles") - common
-    return (pairs.join(sets.alias("x"), F.expr("a = x.doc_id"))
-            .join(sets.alias("y"), F.expr("b = y.doc_id"))
-            .where(100 * common >= percent * union).select("a", "b"))
-
-
-def links_of_long_lists(postings: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
-                        percent: int) -> DataFrame:
-    """Confirmed links between ``groups`` that share a list of more than ``ALL_PAIRS`` classes."""
-    unsettled = written(with_groups(postings.where(F.col("length") > ALL_PAIRS), groups)
-                        .select("doc_id").distinct(), "near-duplicates-unsettled")
-    fine = written(docs.join(unsettled, "doc_id", "left_semi")
-                   .mapInPandas(_fine_signatures(width), "doc_id bigint, signature array<int>")
-                   .dropDuplicates(["doc_id"]), "near-duplicates-fine")
-    matches = least_matches(FINE, percent)
-    members = written(with_groups(rare_postings(fine, FINE, matches), groups), "near-duplicates-lists")
-    pairs = agreeing(pairs_between_groups(members), fine, matches)
-    return written(confirmed_links(written(pairs, "near-duplicates-pairs"), docs, width, percent),
-                   "near-duplicates-links")
+    def connected(rows: DataFrame, job: str) -> DataFrame:
+        rows = rows.withColumn("key", F.xxhash64("group", "part", "other")).select("key", "doc_id", "value")
+        return written(rows.groupBy(F.pmod("key", F.lit(tasks)).alias("task"))
+                       .applyInPandas(connect, "a bigint, b bigint"), job)
+
+    def dealt(parts: str, seed: int):
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(parts)).cast("bigint")
+
+    def each(parts: str):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
+
+    large = members.where("parts > 1")
+    hubs = large.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), "members") < HUBS)
+    rows = members.withColumn("part", dealt("parts", 1)).union(hubs.withColumn("part", each("parts")))
+    links = connected(rows.withColumn("other", F.lit(0)), job)
+    if large.isEmpty():
+        return links
+    labelled = written(large.join(connected_components(links), F.expr("doc_id = node"), "left").select(
+        "group", "doc_id", "value", "parts", F.coalesce("component", "doc_id").alias("label")), f"{job}-large")
+    open_groups = (labelled.groupBy("group", "label").agg(F.count("*").alias("n"), F.first("parts").alias("most"))
+                   .groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.expr(
+                       "CAST(ceil(first(most) * (sum(n) - max(n)) / sum(n)) AS BIGINT)").alias("others"))
+                   .where("others > 0"))
+    mixed = labelled.join(open_groups, "group")
+    outside = mixed.where("label <> largest")
+    pairs = (mixed.withColumn("part", dealt("parts", 1)).withColumn("other", each("others"))
+             .union(outside.withColumn("part", each("parts")).withColumn("other", dealt("others", 2))))
+    return links.union(connected(pairs, f"{job}-further"))
+
+
+def _tasks(spark: SparkSession, size: int, room: int) -> int:
+    """How many tasks to deal groups of that total size to."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // room))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -191,20 +241,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links. Rows without ``doc_id`` are kept and have no component. Repeated rows share one.
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = written(docs.mapInPandas(_sketches(width), (
-        "doc_id bigint, n_shingles bigint, set_hash binary, signature array<int>")),
+        "doc_id bigint, n_shingles bigint, set_hash binary, signature array<int>, value binary")),
         "near-duplicates-sketches")
-    classes = written(sketches.where("doc_id IS NOT NULL AND set_hash IS NOT NULL").groupBy("set_hash")
-                      .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
-                      "near-duplicates-classes")
+    classes = written(sketches.where("doc_id IS NOT NULL AND set_hash IS NOT NULL").groupBy("set_hash").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "value")]),
+        "near-duplicates-classes")
     matches = least_matches(COORDINATES, percent)
-    postings = written(rare_postings(classes, COORDINATES, matches), "near-duplicates-postings")
-    pairs = written(agreeing(first_pairs(postings), classes, matches), "near-duplicates-pairs")
-    links = connected_components(confirmed_links(pairs, docs, width, percent))
-    more = links_of_long_lists(postings, links, docs, width, percent)
-    if not more.isEmpty():
-        links = connected_components(links.toDF("a", "b").union(more))
+    lists = written(rare_postings(classes, matches).join(classes.select("doc_id", "value"), "doc_id").select(
+        "group", "doc_id", "value", "members", F.ceil(F.col("members") / LIST_ROOM).alias("parts")),
+        "near-duplicates-lists")
+    candidates = connected_components(links_within(
+        lists, _agreeing(matches), _tasks(spark, lists.count(), 100_000), "near-duplicates-candidates"))
+
+    placed = classes.join(candidates, F.expr("doc_id = node")).select(
+        "doc_id", "n_shingles", F.col("component").alias("group"))
+    sizes = written(placed.groupBy("group").agg(
+        F.count("*").alias("members"), F.sum("n_shingles").alias("size")), "near-duplicates-sizes")
+    placed = written(placed.join(sizes, "group").select(
+        "doc_id", "group", "members", F.ceil(F.col("size") / SET_ROOM).alias("parts")), "near-duplicates-groups")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    sets = written(docs.join(placed, "doc_id").select("group", "doc_id", "members", "parts", "text").mapInPandas(
+        _with_sets(width), "group bigint, doc_id bigint, members bigint, parts bigint, value binary")
+        .dropDuplicates(["doc_id"]).select("group", "doc_id", "value", "members", "parts"), "near-duplicates-sets")
+    links = connected_components(links_within(
+        sets, _similar(percent), _tasks(spark, total, SET_ROOM), "near-duplicates-links"))
+
     members = (classes.select("set_hash", F.col("doc_id").alias("class"))
                .join(links, F.expr("class = node"), "left")
                .select("set_hash", F.coalesce("component", "class").alias("component")))
