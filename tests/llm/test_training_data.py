@@ -156,6 +156,16 @@ def test_near_duplicates(docs, empty, texts, width, percent):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_leave_other_columns_and_rows_without_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [("a", 4, text, 1), ("b", 2, text + " more", 2), ("c", None, text, 3), ("d", 9, "another text", 4),
+            ("d", 9, "another text", 4), ("e", 5, None, 5)]
+    docs = spark.createDataFrame(rows, "_copy string, doc_id int, text string, component int")
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(r.component for r in left.collect()) == [2, 3, 4, 4, 5]
+
+
 @pytest.mark.parametrize("least_words", [8, 3])
 def test_line_dedup(docs, empty, texts, least_words):
     def near(a: list, b: list) -> bool:

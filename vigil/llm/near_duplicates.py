@@ -280,9 +280,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of every group of near duplicates, columns unchanged."""
-    found = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(written(found, "near-duplicates-copies").distinct(),
-                     docs["doc_id"] == F.col("_copy"), "left_anti")
+    copies = written(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "near-duplicates-copies")
+    return docs.alias("docs").join(copies.alias("copies"), F.expr("docs.doc_id = copies.doc_id"), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
