@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigil.llm import (html_text, language_model, line_dedup, mixing, near_duplicates,
                        nearest_vectors, quality, sentence_pieces, token_files, url_filters)
 from vigil.operators.components import connected_components
-from vigil.session import work_dir
+from vigil.session import work_dir, written
 
 DOCUMENTS = "doc_id bigint, text string, source string, size int"
 
@@ -156,6 +156,15 @@ def test_near_duplicates(docs, empty, texts, width, percent):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_postings_are_not_sent_through_the_driver(spark, capsys):
+    rows = [(i, [i % 3] * near_duplicates.COORDINATES) for i in range(9)]
+    classes = written(spark.createDataFrame(rows, "doc_id bigint, signature array<int>"), "test-classes")
+    postings = near_duplicates.rare_postings(classes, 20)
+    postings.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert postings.count() == 9 * (near_duplicates.COORDINATES - 20 + 1)
+
+
 def test_near_duplicates_leave_other_columns_and_rows_without_id(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [("a", 4, text, 1), ("b", 2, text + " more", 2), ("c", None, text, 3), ("d", 9, "another text", 4),

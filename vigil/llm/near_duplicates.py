@@ -83,13 +83,15 @@ def rare_postings(classes: DataFrame, matches: int) -> DataFrame:
     """``group``, ``doc_id`` and ``members``: each class in the lists of its rarest coordinates.
 
     Classes that agree in at least ``matches`` coordinates share a list. ``members`` is the number of
-    classes with the coordinate, of which some may have left the list.
+    classes with the coordinate, of which some may have left the list. Spark takes an array for one value,
+    so it believes that the exploded postings and their counts are small; the hint keeps both from being
+    broadcast through the driver.
     """
     postings = classes.select("doc_id", F.posexplode("signature").alias("place", "least")).select(
         "doc_id", F.expr("shiftleft(CAST(place AS BIGINT), 32) | (least & 4294967295)").alias("group"))
     lengths = postings.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
     own = Window.partitionBy("doc_id")
-    return (postings.join(lengths, "group")
+    return (postings.join(lengths.hint("merge"), "group")
             .withColumn("alone", COORDINATES - F.count("*").over(own))
             .withColumn("rank", F.row_number().over(own.orderBy("members", "group")))
             .where(F.col("alone") + F.col("rank") <= COORDINATES - matches + 1)
