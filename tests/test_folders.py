@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import brute
 import pytest
 
+from vigil.operators import annotate
 from vigil.plans import folders
 from vigil.session import work_dir
 from vigil.sources import documents as docsrc
@@ -35,6 +36,12 @@ def test_one_level_or_all(spark, laid_out):
         assert {os.path.basename(f.path) for f in files} == names and len(files) == len(names)
 
 
+def test_tasks_grow_with_the_size_of_the_files(spark):
+    articles = spark.range(10).selectExpr("id AS doc_id")
+    spread = annotate.partition_articles(articles, 100 * annotate.ARTICLE_ROOM)
+    assert spread.rdd.getNumPartitions() == 100 and spread.count() == 10
+
+
 def test_folder_report(spark, odd_dir, laid_out):
     files, articles = defaultdict(set), brute.articles(odd_dir)
     found = brute.discover(odd_dir)

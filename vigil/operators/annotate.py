@@ -18,6 +18,7 @@ from vigil.functions.text import py_split, py_strip
 
 # A token: a maximal run of Unicode letters, combining marks and decimal digits.
 TOKEN = r"[\p{L}\p{M}\p{Nd}]+"
+ARTICLE_ROOM = 4 << 20  # bytes of files whose tokens a task holds
 
 ROLE_LABELS = {
     "who": ["PERSON", "ORG", "NORP"],
@@ -41,8 +42,15 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def partition_articles(articles: DataFrame) -> DataFrame:
-    """Hash-partition articles by ``doc_id`` once, before any per-token explode."""
+def partition_articles(articles: DataFrame, size: int | None = None) -> DataFrame:
+    """Hash-partition articles by ``doc_id`` once, before any per-token explode.
+
+    ``size`` is the bytes of all their files. A task gets about ``ARTICLE_ROOM`` of them; Spark would go by
+    the size of the compressed articles, of which the tokens take many times the memory.
+    """
+    tasks = -(-(size or 0) // ARTICLE_ROOM)
+    if tasks > articles.sparkSession.sparkContext.defaultParallelism:
+        return articles.repartition(tasks, "doc_id")
     return articles.repartition("doc_id")
 
 

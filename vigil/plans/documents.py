@@ -64,7 +64,8 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable text and Word articles ``(doc_id, file_name, title, text)`` by ``doc_id``."""
     txt = doc_ingest_txt(spark, data_dir)
     docx = doc_ingest_docx(spark, data_dir).where(F.col("text").isNotNull()).drop("error")
-    return annotate.partition_articles(txt.unionByName(docx))
+    size = read_table(spark, data_dir, "doc_files").agg(F.sum("length")).first()[0]
+    return annotate.partition_articles(txt.unionByName(docx), size)
 
 
 def _dict(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
