@@ -36,6 +36,11 @@ def test_one_level_or_all(spark, laid_out):
         assert {os.path.basename(f.path) for f in files} == names and len(files) == len(names)
 
 
+def test_paths_of_files_are_not_sent_through_the_driver(spark, laid_out, capsys):
+    docsrc.read_binary_files(spark, laid_out).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_tasks_grow_with_the_size_of_the_files(spark):
     articles = spark.range(10).selectExpr("id AS doc_id")
     spread = annotate.partition_articles(articles, 100 * annotate.ARTICLE_ROOM)
