@@ -34,7 +34,8 @@ def load_request_files(spark: SparkSession, files: str, table_dir: str) -> DataF
     """Load tab-separated request logs into the table ``<table_dir>/requests``, divided by event date.
 
     Every request (``ident``) is in the table once, however often its files are loaded. Rows
-    without ``request_url`` or ``ident`` go to ``<table_dir>/quarantine``, equal rows once. One load
+    without ``request_url`` or ``ident`` go to ``<table_dir>/quarantine``, equal rows once. Values may
+    hold line breaks, so one task reads a file whole; very long logs should come in several files. One load
     at a time may write to a table. Returns the table with all loads so far.
     """
     rows = map_null_tokens(read_tsv_log(spark, files, multiline=True).select(*LOG_COLUMNS))
