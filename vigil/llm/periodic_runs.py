@@ -173,7 +173,8 @@ def with_runs(docs: DataFrame) -> DataFrame:
     repeat only one of them don't mix, and an empty table gives an empty result. The runs are written
     before they are joined, so Spark knows their size: few are broadcast, many are joined by shuffle.
     """
-    text_id = F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"))
+    digest = F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"))
+    text_id = F.left(F.base64(F.unhex(digest)), F.lit(22))  # goes with every tile and text, so it is kept short
     cut = docs.select(text_id.alias("text_id"), "text").mapInArrow(_cut, TILES)
     pieces = cut.repartition("text_id", "first", "boundary").mapInPandas(_solve, PIECES)
     runs = written(_stitched(pieces), "periodic-runs")
