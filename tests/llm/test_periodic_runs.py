@@ -71,6 +71,17 @@ def test_other_columns_and_repeated_ids(spark):
     assert periodic_runs.run_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_keys", [10, 0])
+def test_only_texts_with_runs_are_shuffled(spark, monkeypatch, capsys, most_keys):
+    monkeypatch.setattr(periodic_runs, "MOST_KEYS", most_keys)
+    texts = ["a b " * 20, "a b " * 20, "no repeats here", "", None]
+    found = periodic_runs.with_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [len(r.runs) for r in found.orderBy("doc_id").collect()] == [1, 1, 0, 0, 0]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert ("LeftAnti" in plan and "LeftSemi" in plan) == (most_keys > 0)
+
+
 @pytest.mark.parametrize("period", [7, 8, 15, 16, 33, 400])
 def test_long_run_is_one_over_many_tiles(spark, period):
     words = [f"w{i}" for i in range(period)] * 60

@@ -30,6 +30,7 @@ LEAST_WORDS = 24
 REPEATS = 3
 ANCHOR = 8
 FLUSH_BYTES = 4 << 20
+MOST_KEYS = 4_000_000  # texts with runs whose 8-byte keys are broadcast
 TILES = "text_id string, first int, boundary int, offset int, words binary"
 PIECES = "text_id string, period int, start int, stop int"
 
@@ -170,8 +171,9 @@ def with_runs(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; a column ``runs`` is replaced. A missing text, or one without
     runs, gets an empty array. Rows that repeat ``doc_id`` and ``text`` get the same runs, rows that
-    repeat only one of them don't mix, and an empty table gives an empty result. The runs are written
-    before they are joined, so Spark knows their size: few are broadcast, many are joined by shuffle.
+    repeat only one of them don't mix, and an empty table gives an empty result. Only texts with runs are
+    shuffled to meet them; all others stay in their task, told apart by the keys of those with runs. If
+    more than ``MOST_KEYS`` texts have runs, every text is shuffled.
     """
     digest = F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"))
     text_id = F.left(F.base64(F.unhex(digest)), F.lit(22))  # goes with every tile and text, so it is kept short
@@ -179,8 +181,17 @@ def with_runs(docs: DataFrame) -> DataFrame:
     pieces = cut.repartition("text_id", "first", "boundary").mapInPandas(_solve, PIECES)
     runs = written(_stitched(pieces), "periodic-runs")
     kept = F.struct(*[name for name in docs.columns if name != "runs"])
-    return (docs.select(kept.alias("row"), text_id.alias("text_id")).join(runs, "text_id", "left")
-            .select("row.*", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs")))
+    rows = docs.select(kept.alias("row"), text_id.alias("text_id"))
+    none = F.array().cast(runs.schema["runs"].dataType)
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(runs.hint("merge"), "text_id", "left").select("row.*", F.coalesce("runs", none).alias("runs"))
+
+    if runs.count() > MOST_KEYS:
+        return joined(rows)
+    keys, same = F.broadcast(runs.select(F.xxhash64("text_id").alias("key"))), F.xxhash64("text_id") == F.col("key")
+    return joined(rows.join(keys, same, "left_semi")).union(
+        rows.join(keys, same, "left_anti").select("row.*", none.alias("runs")))
 
 
 @F.pandas_udf(StringType())
