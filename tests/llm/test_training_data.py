@@ -165,6 +165,14 @@ def test_postings_are_not_sent_through_the_driver(spark, capsys):
     assert postings.count() == 9 * (near_duplicates.COORDINATES - 20 + 1)
 
 
+def test_classes_are_not_sent_through_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text number {i % 5}") for i in range(9)], "doc_id bigint, text string")
+    found = near_duplicates.near_duplicates(docs)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 5 for i in range(9)}
+
+
 def test_near_duplicates_leave_other_columns_and_rows_without_id(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [("a", 4, text, 1), ("b", 2, text + " more", 2), ("c", None, text, 3), ("d", 9, "another text", 4),

@@ -275,7 +275,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                .join(links, F.expr("class = node"), "left")
                .select("set_hash", F.coalesce("component", "class").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (sketches.join(written(members, "near-duplicates-members"), "set_hash", "left")
+    members = written(members, "near-duplicates-members")  # grows with the documents, so it is not broadcast
+    return (sketches.join(members.hint("merge"), "set_hash", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
