@@ -342,6 +342,16 @@ def test_pieces_round_trip(docs, empty, texts):
     assert sentence_pieces.encode_documents(empty).count() == 0
 
 
+def test_frequent_units_are_remembered_in_little_memory():
+    tool = sentence_pieces.PieceEncoder([(f"<0x{i:02X}>", 0.0) for i in range(256)] + [("a", -1.0)], set(), memory=4_000)
+    searched, search = [], tool.best
+    tool.best = lambda unit: searched.append(unit) or search(unit)
+    for i in range(200):
+        assert tool.decode(tool.encode(f"often w{i}")) == f"often w{i}"
+        assert len(tool.known) + len(tool.older) < 30
+    assert searched.count(b" often") == 1
+
+
 def test_pieces_have_the_best_score():
     spelled = [(f"<0x{i:02X}>", 0.0) for i in range(256)]
     tool = sentence_pieces.PieceEncoder(

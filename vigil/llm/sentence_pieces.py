@@ -46,7 +46,7 @@ class Trie:
     """
 
     def __init__(self, pieces: dict[bytes, int]):
-        self.base, self.check, self.value = [0], [-1], [-1]
+        self.base, self.check, self.value = [0] * 256, [-1] * 256, [-1] * 256  # any byte leads to a place in the lists
         children: dict[bytes, set[int]] = {b"": set()}
         for piece in pieces:
             for i in range(len(piece)):
@@ -80,15 +80,15 @@ class PieceEncoder:
     ``pieces`` are (text, score) by id; byte pieces read ``<0x00>`` to ``<0xFF>``. Pieces listed
     in ``special`` never match text. Remembers the ids of the units it has met (a word with the
     spaces before it), up to about ``memory`` bytes; broadcast once, it keeps them from task to task of a
-    Python worker.
+    Python worker. When half of that is full, it forgets the units that were not met since the last time.
     """
 
     _byte = re.compile(r"<0x([0-9A-F]{2})>")
     _unit = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
-    def __init__(self, pieces: list[tuple[str, float]], special: set[int], memory: int = 144 << 20):
+    def __init__(self, pieces: list[tuple[str, float]], special: set[int], memory: int = 64 << 20):
         scores = log_scores([score for _, score in pieces])
-        self.memory, self.known, self.held = memory, {}, 0
+        self.memory, self.known, self.older, self.held = memory, {}, {}, 0
         self.text = [b""] * len(pieces)
         self.bytes = [-1] * 256
         ordinary = {}
@@ -106,36 +106,35 @@ class PieceEncoder:
         self.scores = scores
         self.fallback = min(scores) - 10
         self.trie = Trie(ordinary)
+        self.gain = [scores[piece] if piece >= 0 else -math.inf for piece in self.trie.value]
         # A piece with a space after another character, or with a line break, could cross units.
         self.whole = any(b" " in p.lstrip(b" ") or b"\n" in p for p in ordinary)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "held": 0}
+        return self.__dict__ | {"known": {}, "older": {}, "held": 0}
 
     def best(self, text: bytes) -> list[int]:
         """Ids of the best-scoring pieces of a text; of equal sums, the one with longer last pieces."""
-        base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
-        size, states, lowest = len(text), len(self.trie.check), -math.inf
-        total, last = [0.0] + [lowest] * size, [(0, 0)] * (size + 1)
+        base, check, value, gain = self.trie.base, self.trie.check, self.trie.value, self.gain
+        size, fallback = len(text), self.fallback
+        total, came, last = [0.0] + [-math.inf] * size, [0] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            so_far = total[start]
-            if so_far + self.fallback > total[start + 1]:
-                total[start + 1] = so_far + self.fallback
-                last[start + 1] = (start, self.bytes[text[start]])
-            state = 0
-            for end in range(start, size):
-                following = base[state] + text[end]
-                if following >= states or check[following] != state:
+            so_far, state, end = total[start], 0, start + 1
+            if so_far + fallback > total[end]:
+                total[end], came[end], last[end] = so_far + fallback, start, -1
+            for byte in text[start:]:
+                following = base[state] + byte
+                if check[following] != state:
                     break
                 state = following
-                piece = value[state]
-                if piece >= 0 and so_far + scores[piece] > total[end + 1]:
-                    total[end + 1] = so_far + scores[piece]
-                    last[end + 1] = (start, piece)
+                if so_far + gain[state] > total[end]:
+                    total[end], came[end], last[end] = so_far + gain[state], start, state
+                end += 1
         found, end = [], size
         while end:
-            end, piece = last[end]
-            found.append(piece)
+            start, state = came[end], last[end]
+            found.append(value[state] if state >= 0 else self.bytes[text[start]])
+            end = start
         return found[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -144,12 +143,13 @@ class PieceEncoder:
             return np.zeros(0, np.int32)
         if self.whole:
             return np.array(self.best(f" {text}".encode()), np.int32)
-        if self.held > self.memory:
-            self.known, self.held = {}, 0
+        if 2 * self.held > self.memory:
+            self.older, self.known, self.held = self.known, {}, 0
         units, known = self._unit.findall(f" {text}"), self.known
         for unit in units:
             if unit not in known:
-                ids = known[unit] = np.array(self.best(unit.encode()), np.int32).tobytes()
+                ids = self.older.pop(unit, None) or np.array(self.best(unit.encode()), np.int32).tobytes()
+                known[unit] = ids
                 self.held += len(unit) + len(ids) + ENTRY_BYTES
         return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
 
