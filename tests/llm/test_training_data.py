@@ -7,16 +7,20 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vigil.llm import (html_text, language_model, line_dedup, mixing, near_duplicates,
                        nearest_vectors, quality, sentence_pieces, token_files, url_filters)
+from vigil.llm.shingles import WordHashes
 from vigil.operators.components import connected_components
 from vigil.session import work_dir, written
 
@@ -335,6 +339,43 @@ def test_language_model_learns_order_and_sums_to_one():
     assert np.exp(shares).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_language_model_follows_the_gradient(monkeypatch):
+    rng = np.random.default_rng(1)
+    counts = np.sort(rng.integers(1, 500, 3000))[::-1].astype(float)
+    model = language_model.RecurrentModel(np.arange(3000, dtype=np.uint64), counts, 5.0)
+    for value in model.weights.values():
+        value += rng.standard_normal(value.shape).astype(np.float32) * 0.3
+    texts = [rng.integers(0, 3001, size) for size in (16, 11, 9, 7, 5)]  # three lanes of one window
+    found = {}
+    monkeypatch.setattr(model, "_learn", lambda name, gradient, rate, rows=np.s_[:]: found.update({name: (rows, gradient)}))
+    model.train(texts, 0.2)
+    assert found.keys() == model.weights.keys()
+    for name, (rows, gradient) in found.items():
+        whole = np.zeros_like(model.weights[name])
+        whole[rows] = gradient
+        way = np.sign(whole) * np.float32(1e-3)
+        model.weights[name] += way
+        more = model.score(texts).sum()
+        model.weights[name] -= 2 * way
+        less = model.score(texts).sum()
+        model.weights[name] += way
+        assert (more - less) / 2e-3 == pytest.approx(np.abs(whole).sum(), rel=0.02), name
+
+
+def test_language_model_holds_few_words_at_a_time():
+    """A batch of many words is scored and learned from in parts, whatever its number of rows."""
+    words = np.sort(WordHashes().of(" ".join(f"w{i}" for i in range(40))))
+    sent = SimpleNamespace(value={"tool": language_model.RecurrentModel(words, np.full(40, 9.0), 5.0)})
+    batch = pd.DataFrame({"doc_id": range(3000), "text": [" ".join(f"w{i % 40}" for i in range(1000))] * 3000})
+    for work in (language_model._count, language_model._score(sent, np.full(40, 9.0))):
+        tracemalloc.start()
+        rows = pd.concat(work(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 80e6
+    assert rows["doc_id"].tolist() == list(range(3000)) and (rows["n_known"] == 1000).all()
+
+
 def test_pieces_round_trip(docs, empty, texts):
     found = {r.doc_id: r for r in sentence_pieces.encode_documents(docs).collect()}
     assert [found[i].decoded for i in range(len(texts))] == [text or "" for text in texts]

@@ -28,6 +28,7 @@ from vigil.session import written
 END = np.uint64(0)
 HEAD, HEAD_CLASSES, COUNT_CLASSES = 2048, 32, 8
 STATE, LANES, TRAINING_LANES, WINDOW, STRETCH = 16, 512, 64, 16, 256
+PIECE = 2**21
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -55,75 +56,112 @@ class RecurrentModel:
         self.head = _cuts(mass[:head], HEAD_CLASSES)
         tail = head + _cuts(mass[head:size], COUNT_CLASSES) if size > head else np.array([head])
         bounds = np.unique(np.r_[self.head, tail, size, size + 1])
-        self.group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        classes = np.add.reduceat(mass, bounds[:-1])
+        self.group = np.repeat(np.arange(len(bounds) - 1, dtype=np.int16), np.diff(bounds))
+        self.classes = classes = np.add.reduceat(mass, bounds[:-1])
         self.within = np.log(mass / classes[self.group]).astype(np.float32)
         self.within[size] = 0  # a rarer word's share of its class comes from the full counts
         random = np.random.default_rng(3)
         small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
+        # What is learned for the state's last part, always 1, is added whatever the state is.
         self.weights = {
             "enter": small(head + len(classes), 3 * STATE), "carry": small(STATE, 3 * STATE),
-            "to_class": small(STATE, len(classes)) * 0, "to_word": small(STATE, head) * 0,
-            "class": np.log(classes / classes.sum()).astype(np.float32),
-            "word": self.within[:head].copy()}
+            "to_class": np.zeros((STATE + 1, len(classes)), np.float32),
+            "to_word": np.zeros((head, STATE + 1), np.float32)}
+        self.weights["to_class"][-1] = np.log(classes / classes.sum())
+        self.weights["to_word"][:, -1] = self.within[:head]
+        self.seen = {}
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
-        return np.where(self.sorted[place] == hashes, self.order[place], len(self.words))
+        return np.where(self.sorted[place] == hashes, self.order[place], len(self.words)).astype(np.int32)
 
     def _inputs(self, ids: np.ndarray) -> np.ndarray:
         """Rows of ``enter``: head words have their own, other words that of their class."""
         head = self.head[-1]
-        return np.where(ids < head, ids, head + self.group[ids])
+        return np.where(ids < head, ids, head + self.group[ids]).astype(np.int16)
 
     def _steps(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray):
-        """States after each step of a window, with what the backward pass needs."""
-        w, kept = self.weights, []
-        entered = w["enter"][inputs]
-        for x, new in zip(entered, fresh):
-            state = np.where(new[:, None], np.float32(0), state)
-            back = state @ w["carry"]
-            gates = _sigmoid(x[:, : 2 * STATE] + back[:, : 2 * STATE])
-            update, reset = gates[:, :STATE], gates[:, STATE:]
-            idea = np.tanh(x[:, 2 * STATE :] + reset * back[:, 2 * STATE :])
-            kept.append((state, update, reset, idea, back[:, 2 * STATE :], new))
-            state = idea + update * (state - idea)
-        return state, kept
+        """States after each step of a window, above a row of ones, and what the backward pass needs.
+
+        Lanes are the last axis throughout, so that each part of the state is contiguous.
+        """
+        steps, lanes = inputs.shape
+        gates = np.ascontiguousarray(self.weights["enter"][inputs].transpose(0, 2, 1))
+        carry = np.ascontiguousarray(self.weights["carry"].T)
+        before, backs = np.empty((steps, STATE, lanes), np.float32), np.empty_like(gates)
+        after = np.ones((STATE + 1, steps, lanes), np.float32)
+        starts = fresh.any(axis=1)
+        for step in range(steps):
+            if starts[step]:
+                state = np.where(fresh[step], np.float32(0), state)
+            before[step] = state
+            back = np.matmul(carry, state, out=backs[step])
+            both, idea = gates[step, : 2 * STATE], gates[step, 2 * STATE :]
+            both += back[: 2 * STATE]
+            np.negative(both, out=both)
+            np.exp(both, out=both)
+            both += 1
+            np.reciprocal(both, out=both)
+            idea += both[STATE:] * back[2 * STATE :]
+            np.tanh(idea, out=idea)
+            state = state - idea
+            state *= both[:STATE]
+            state += idea
+            after[:STATE, step] = state
+        return state, after, (before, gates, backs[:, 2 * STATE :])
 
     def _output(self, states: np.ndarray, ids: np.ndarray, learn: dict | None = None):
-        """Log probability of each word after its state; with ``learn``, gradients as well."""
-        w, rows = self.weights, np.arange(len(ids))
-        scores = states @ w["to_class"] + w["class"]
-        scores -= scores.max(axis=1, keepdims=True)
-        shares = np.exp(scores)
-        total = shares.sum(axis=1, keepdims=True)
-        group = self.group[ids]
-        result = scores[rows, group] - np.log(total[:, 0]) + self.within[ids]
+        """Log probability of each word after its state; with ``learn``, gradients as well.
+
+        Places with a negative id hold no word: both are 0 there.
+        """
+        w = self.weights
+        # Places in order of the classes of their words, so that head classes come first.
+        order = np.argsort(self.group[ids] + (ids < 0) * np.int16(len(self.classes)), kind="stable")
+        order = order[: np.count_nonzero(ids >= 0)]
+        words = ids[order]
+        group, at, states = self.group[words], np.arange(len(words)), states.take(order, axis=1)
+        shares = w["to_class"].T @ states
+        shares -= shares.max(axis=0)
+        found = shares[group, at] + self.within[words]
+        np.exp(shares, out=shares)
+        total = shares.sum(axis=0)
+        found -= np.log(total)
         if learn is not None:
-            error = -shares / total
-            error[rows, group] += 1
-            learn["to_class"], learn["class"] = states.T @ error, error.sum(axis=0)
-            to_state = error @ w["to_class"].T
-            learn["to_word"], learn["word"] = np.zeros_like(w["to_word"]), np.zeros_like(w["word"])
-        by_group = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[by_group], np.arange(len(self.head)))
-        for k, (first, last) in enumerate(zip(self.head[:-1], self.head[1:])):
-            own = by_group[ends[k] : ends[k + 1]]
-            if last - first == 1 or not len(own):
-                continue
-            near = states[own]
-            scores = near @ w["to_word"][:, first:last] + w["word"][first:last]
-            scores -= scores.max(axis=1, keepdims=True)
-            shares, at = np.exp(scores), (np.arange(len(own)), ids[own] - first)
-            total = shares.sum(axis=1, keepdims=True)
-            result[own] += scores[at] - np.log(total[:, 0]) - self.within[ids[own]]
+            shares *= -1 / total
+            shares[group, at] += 1
+            learn["to_class"], learn["to_word"] = states @ shares.T, np.zeros_like(w["to_word"])
+            to_state = np.zeros((STATE + 1, len(words) + 1), np.float32)
+            np.matmul(w["to_class"], shares, out=to_state[:, :-1])
+        bounds = np.searchsorted(group, np.arange(len(self.head)))
+        if head := bounds[-1]:
+            # Each word has a stretch of ``shares`` with a value for every word of its class.
+            words, group, near = words[:head], group[:head], np.ascontiguousarray(states[:, :head].T)
+            width = np.diff(self.head)[group]
+            ends = np.cumsum(width)
+            first, shares = ends - width, np.empty(ends[-1], np.float32)
+            parts = [(np.s_[a:b], np.s_[self.head[k] : self.head[k + 1]], shares[first[a] : ends[b - 1]].reshape(b - a, -1))
+                     for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if a < b]
+            for own, members, part in parts:
+                np.dot(near[own], w["to_word"][members].T, out=part)
+            shares -= np.repeat(np.maximum.reduceat(shares, first), width)
+            target = first + words - self.head[group]
+            found[:head] += shares[target] - self.within[words]
+            np.exp(shares, out=shares)
+            total = np.add.reduceat(shares, first)
+            found[:head] -= np.log(total)
             if learn is not None:
-                error = -shares / total
-                error[at] += 1
-                learn["to_word"][:, first:last] = near.T @ error
-                learn["word"][first:last] = error.sum(axis=0)
-                to_state[own] += error @ w["to_word"][:, first:last].T
-        return result if learn is None else (result, to_state)
+                shares *= np.repeat(-1 / total, width)
+                shares[target] += 1
+                to_near = np.empty_like(near)
+                for own, members, part in parts:
+                    np.dot(part.T, near[own], out=learn["to_word"][members])
+                    np.dot(part, w["to_word"][members], out=to_near[own])
+                to_state[:, :head] += to_near.T
+        place = np.full(len(ids), len(order))
+        place[order] = at
+        result = np.append(found, np.float32(0))[place]
+        return result if learn is None else (result, to_state[:STATE].take(place, axis=1))
 
     def _lanes(self, texts: list[np.ndarray], most: int):
         """Pack documents into lanes of like length, longest lane first: ids, document, fresh."""
@@ -147,98 +185,117 @@ class RecurrentModel:
     def _windows(self, texts: list[np.ndarray], steps: int, lanes: int):
         """Windows over the lanes that are still running, with the inputs for each step."""
         ids, document, fresh = self._lanes(texts, lanes)
-        before = np.vstack([np.zeros_like(ids[:1]), ids[:-1]])
         start = self.ids(np.array([END]))[0]
-        inputs = self._inputs(np.where(fresh | (before < 0), start, before))
+        before = np.full_like(ids[:1], start)
         for at in range(0, len(ids), steps):
             running = int((ids[at] >= 0).sum())
             part = np.s_[at : at + steps, :running]
-            yield ids[part], document[part], fresh[part], inputs[part]
+            previous = np.vstack([before[:, :running], ids[part][:-1]])
+            inputs = self._inputs(np.where(fresh[part] | (previous < 0), start, previous))
+            yield ids[part], document[part], fresh[part], inputs
+            before = ids[at + steps - 1 : at + steps]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each document, given as word ids."""
-        total, state = np.zeros(len(texts)), np.zeros((LANES, STATE), np.float32)
-        for ids, document, fresh, inputs in self._windows(texts, 4 * WINDOW, LANES):
-            state, kept = self._steps(inputs, fresh, state[: ids.shape[1]])
-            after = np.concatenate([*(k[0] for k in kept[1:]), state]).reshape(*ids.shape, STATE)
-            for step in np.flatnonzero(fresh[1:].any(axis=1)):  # kept states are already reset there
-                _, update, _, idea, _, new = kept[step]
-                after[step] = idea + update * (kept[step][0] - idea)
-            real = ids >= 0
-            total += np.bincount(document[real], self._output(after[real], ids[real]), len(texts))
+        total, state = np.zeros(len(texts)), np.zeros((STATE, LANES), np.float32)
+        for ids, document, fresh, inputs in self._windows(texts, WINDOW, LANES):
+            state, after, _ = self._steps(inputs, fresh, state[:, : ids.shape[1]])
+            found = self._output(after.reshape(STATE + 1, -1), ids.ravel())
+            total += np.bincount(np.maximum(document, 0).ravel(), found, len(texts))
         return total
 
     def train(self, texts: list[np.ndarray], rate: float) -> None:
         """One pass over the documents, with an AdaGrad step for each window.
 
-        Long documents are cut into stretches, so that all lanes run to the end.
+        Long documents are cut into stretches, so that all lanes run to the end. Later calls go on
+        with the sums of squared gradients of earlier ones.
         """
         texts = [x[i : i + STRETCH] for x in texts for i in range(0, len(x), STRETCH)]
-        w, state = self.weights, np.zeros((LANES, STATE), np.float32)
-        seen = {name: np.full_like(value, 1e-4) for name, value in w.items()}
+        w, state = self.weights, np.zeros((STATE, TRAINING_LANES), np.float32)
+        self.seen = self.seen or {name: np.full_like(value, 1e-4) for name, value in w.items()}
         for ids, _, fresh, inputs in self._windows(texts, WINDOW, TRAINING_LANES):
-            end, kept = self._steps(inputs, fresh, state[: ids.shape[1]])
-            after = np.array([k[3] + k[1] * (k[0] - k[3]) for k in kept])
-            real, learn = ids >= 0, {}
-            to_after = np.zeros_like(after)
-            _, to_after[real] = self._output(after[real], ids[real], learn)
-            to_enter = np.empty((*ids.shape, 3 * STATE), np.float32)
-            learn["carry"], later = np.zeros_like(w["carry"]), np.zeros_like(end)
-            for step in range(len(ids) - 1, -1, -1):
-                before, update, reset, idea, back, new = kept[step]
-                later = later + to_after[step]
-                to_idea = later * (1 - update) * (1 - idea**2)
-                into = to_enter[step]
-                into[:, :STATE] = later * (before - idea) * update * (1 - update)
-                into[:, STATE : 2 * STATE] = to_idea * back * reset * (1 - reset)
-                into[:, 2 * STATE :] = to_idea
-                to_back = into.copy()
-                to_back[:, 2 * STATE :] *= reset
-                learn["carry"] += before.T @ to_back
-                later = np.where(new[:, None], np.float32(0), later * update + to_back @ w["carry"].T)
-            learn["enter"] = np.zeros_like(w["enter"])
-            np.add.at(learn["enter"], inputs[real], to_enter[real])
+            state, after, kept = self._steps(inputs, fresh, state[:, : ids.shape[1]])
+            learn = {}
+            _, to_after = self._output(after.reshape(STATE + 1, -1), ids.ravel(), learn)
+            learn["carry"], to_enter = self._back(to_after.reshape(STATE, *ids.shape), fresh, *kept)
+            # Only rows of words that were read have a gradient.
+            order = np.argsort(inputs, axis=None, kind="stable")
+            read = inputs.ravel()[order]
+            last = np.flatnonzero(np.append(read[1:] != read[:-1], True))
+            sums = np.cumsum(to_enter.take(order, axis=1), axis=1, dtype=np.float64).take(last, axis=1)
+            sums = np.diff(sums, axis=1, prepend=0).T.astype(np.float32)
+            self._learn("enter", sums, rate, read[last])
             for name, gradient in learn.items():
-                gradient = gradient / (TRAINING_LANES * WINDOW)
-                seen[name] += gradient**2
-                w[name] += rate * gradient / np.sqrt(seen[name])
-            state = end
+                self._learn(name, gradient, rate)
+
+    def _learn(self, name: str, gradient: np.ndarray, rate: float, rows=np.s_[:]) -> None:
+        gradient /= TRAINING_LANES * WINDOW
+        seen = self.seen[name][rows] + gradient**2
+        self.seen[name][rows] = seen
+        gradient *= rate
+        gradient /= np.sqrt(seen)
+        self.weights[name][rows] += gradient
+
+    def _back(self, to_after, fresh, before, gates, back):
+        """Gradients of ``carry`` and of the row of ``enter`` that each step of each lane read."""
+        update, reset, idea = np.split(gates, 3, axis=1)
+        slopes = np.empty_like(gates)  # of what enters each gate, for a unit of the state after it
+        slopes[:, :STATE] = (before - idea) * update * (1 - update)
+        to_idea = (1 - update) * (1 - idea**2)
+        slopes[:, 2 * STATE :] = to_idea * reset
+        slopes[:, STATE : 2 * STATE] = slopes[:, 2 * STATE :] * back * (1 - reset)
+        slopes = slopes.reshape(len(gates), 3, STATE, -1)
+        later, starts = np.zeros_like(before[0]), fresh.any(axis=1)
+        for step in range(len(gates) - 1, -1, -1):
+            later += to_after[:, step]
+            slopes[step] *= later
+            to_idea[step] *= later
+            later *= update[step]
+            later += self.weights["carry"] @ slopes[step].reshape(3 * STATE, -1)
+            if starts[step]:
+                later[:, fresh[step]] = 0
+        slopes = slopes.reshape(gates.shape)
+        carry = (before @ slopes.transpose(0, 2, 1)).sum(axis=0)
+        slopes[:, 2 * STATE :] = to_idea
+        return carry, slopes.transpose(1, 0, 2).reshape(3 * STATE, -1)
+
+
+def _pieces(batches: Iterator[pd.DataFrame], most: int = PIECE) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Consecutive rows with the hashes of their words, about ``most`` words at a time to bound the memory."""
+    hashes = WordHashes(200_000)
+    for batch in batches:
+        start, found, size = 0, [], 0
+        for end, text in enumerate(batch["text"], 1):
+            found.append(np.append(hashes.of(text), END))
+            size += len(found[-1])
+            if size >= most or end == len(batch):
+                yield batch.iloc[start:end], found
+                start, found, size = end, [], 0
 
 
-def _texts(hashes: WordHashes, texts) -> list[np.ndarray]:
-    return [np.append(hashes.of(text), END) for text in texts]
+def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``words`` and how often each occurs; sorts ``words`` in place."""
+    words.sort()
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
+    return words[first], np.diff(first, append=len(words))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
-    held, size = [], 0
-
-    def counted() -> pd.DataFrame:
-        words, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"word": words.view(np.int64), "n": counts})
-
-    for batch in batches:
-        for text in batch["text"]:
-            held.append(np.append(hashes.of(text), END))
-            size += len(held[-1])
-            if size > 4_000_000:
-                yield counted()
-                held, size = [], 0
-    if held:
-        yield counted()
+    for _, found in _pieces(batches):
+        words, counts = _distinct(np.concatenate(found))
+        yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
 
 
 def _train(model, rate: float):
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, hashes, words = None, WordHashes(), 0
-        for batch in batches:
+        own, words = None, 0
+        for _, found in _pieces(batches):
             if own is None:
                 own = RecurrentModel.__new__(RecurrentModel)
                 own.__dict__ = shared(model).__dict__ | {
                     "weights": {k: v.copy() for k, v in shared(model).weights.items()}}
-            texts = [own.ids(x) for x in _texts(hashes, batch["text"])]
-            own.train(texts, rate)
-            words += sum(map(len, texts))
+            own.train([own.ids(x) for x in found], rate)
+            words += sum(map(len, found))
         if own is not None:
             flat = np.concatenate([x.ravel() for x in own.weights.values()]) * np.float32(words)
             yield pd.DataFrame({"words": [words], "weights": [flat.tobytes()]})
@@ -286,20 +343,17 @@ def train_model(docs: DataFrame, counts: DataFrame, vocabulary: int = 2**18, rou
 
 def _score(model, counts: np.ndarray):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tool, hashes = shared(model), WordHashes()
+        tool = shared(model)
         logs = np.append(np.log10(counts + 1), 0)
         known = np.append(counts > 0, False)
-        for batch in batches:
-            for start in range(0, len(batch), 8192):
-                part = batch.iloc[start : start + 8192]
-                words = _texts(hashes, part["text"])
-                ids = [tool.ids(x) for x in words]
-                rare = [np.unique(x[i == len(counts)], return_counts=True) for x, i in zip(words, ids)]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "n_tokens": [len(x) for x in ids],
-                    "n_known": [int(known[i].sum()) for i in ids], "logs": [logs[i].sum() for i in ids],
-                    "score": tool.score(ids) / np.log(10), "rare": [x.view(np.int64) for x, _ in rare],
-                    "times": [n for _, n in rare]})
+        for part, words in _pieces(batches):
+            ids = [tool.ids(x) for x in words]
+            rare = [_distinct(x[i == len(counts)]) for x, i in zip(words, ids)]
+            yield pd.DataFrame({
+                "doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) for x in ids],
+                "n_known": [int(known[i].sum()) for i in ids], "logs": [logs[i].sum() for i in ids],
+                "score": tool.score(ids) / np.log(10), "rare": [x.view(np.int64) for x, _ in rare],
+                "times": [n for _, n in rare]})
     return score
 
 
