@@ -14,7 +14,7 @@ are averaged after each round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -221,10 +221,8 @@ class RecurrentModel:
             # Only rows of words that were read have a gradient.
             order = np.argsort(inputs, axis=None, kind="stable")
             read = inputs.ravel()[order]
-            last = np.flatnonzero(np.append(read[1:] != read[:-1], True))
-            sums = np.cumsum(to_enter.take(order, axis=1), axis=1, dtype=np.float64).take(last, axis=1)
-            sums = np.diff(sums, axis=1, prepend=0).T.astype(np.float32)
-            self._learn("enter", sums, rate, read[last])
+            first = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
+            self._learn("enter", np.add.reduceat(to_enter[order], first), rate, read[first])
             for name, gradient in learn.items():
                 self._learn(name, gradient, rate)
 
@@ -257,10 +255,10 @@ class RecurrentModel:
         slopes = slopes.reshape(gates.shape)
         carry = (before @ slopes.transpose(0, 2, 1)).sum(axis=0)
         slopes[:, 2 * STATE :] = to_idea
-        return carry, slopes.transpose(1, 0, 2).reshape(3 * STATE, -1)
+        return carry, slopes.transpose(0, 2, 1).reshape(-1, 3 * STATE)
 
 
-def _pieces(batches: Iterator[pd.DataFrame], most: int = PIECE) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+def _pieces(batches: Iterable[pd.DataFrame], most: int = PIECE) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
     """Consecutive rows with the hashes of their words, about ``most`` words at a time to bound the memory."""
     hashes = WordHashes(200_000)
     for batch in batches:
@@ -289,13 +287,15 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _train(model, rate: float):
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, words = None, 0
-        for _, found in _pieces(batches):
+        for batch in batches:
             if own is None:
                 own = RecurrentModel.__new__(RecurrentModel)
                 own.__dict__ = shared(model).__dict__ | {
                     "weights": {k: v.copy() for k, v in shared(model).weights.items()}}
-            own.train([own.ids(x) for x in found], rate)
-            words += sum(map(len, found))
+            own.seen = {}  # each batch starts with large steps again, its parts go on with them
+            for _, found in _pieces([batch]):
+                own.train([own.ids(x) for x in found], rate)
+                words += sum(map(len, found))
         if own is not None:
             flat = np.concatenate([x.ravel() for x in own.weights.values()]) * np.float32(words)
             yield pd.DataFrame({"words": [words], "weights": [flat.tobytes()]})
